@@ -113,13 +113,21 @@ def rollup_levels_exact(lines: DataFrame, report_days: DataFrame) -> DataFrame:
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join on keys where a NULL key matches a NULL key, keeping one copy of each key."""
+    """Join on keys where a NULL key matches a NULL key, keeping one copy of each key.
+
+    For right and full joins the key is taken from whichever side has the row.
+    """
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(r[f"_r_{k}"])
         cond = c if cond is None else cond & c
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+    joined = left.join(r, cond, how)
+    if how in ("full", "outer", "full_outer", "right", "right_outer"):
+        # A right-only row has NULL left keys; a real NULL key is NULL on both sides.
+        for k in keys:
+            joined = joined.withColumn(k, F.coalesce(left[k], joined[f"_r_{k}"]))
+    return joined.drop(*[f"_r_{k}" for k in keys])
 
 
 __all__ = [

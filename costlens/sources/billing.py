@@ -66,7 +66,7 @@ def utc_instant(df: DataFrame, name: str) -> Column:
     c = F.col(name)
     if isinstance(dtype, T.TimestampNTZType):
         zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
-        return F.to_utc_timestamp(c.cast("timestamp"), zone)
+        return F.from_utc_timestamp(c.cast("timestamp"), zone)
     return c
 
 
