@@ -64,28 +64,40 @@ def approx_top_skus(items: DataFrame, k: int = 30) -> DataFrame:
 def sampled_daily_total(items: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Per usage day, total cost estimated from a Bernoulli row sample, with its standard error.
 
-    Each row is kept independently with probability ``fraction``. The estimate is
-    the kept sum divided by the fraction (Horvitz-Thompson); its variance is
-    estimated by ``(1 - f) / f^2`` times the kept sum of squared costs.
+    Each row is kept independently with probability ``f``. The estimate is the
+    kept sum divided by ``f`` (Horvitz-Thompson). Its variance is
+    ``(1 - f) / f^2`` times the sum of squared costs of the day's rows in the
+    sample. Line costs are heavy-tailed (a few lines carry much of a day's
+    spend), so on a day whose sample misses them that per-day estimate is far
+    too small. The standard error therefore takes the larger of the per-day
+    estimate and one that uses the mean squared cost pooled over the whole
+    sample (the same export serves every day), which keeps the stated
+    three-standard-error interval honest on small samples.
     """
     f = float(fraction)
     if not 0.0 < f <= 1.0:
         raise ValueError("fraction must lie in (0, 1]")
     kept = items.sample(withReplacement=False, fraction=f, seed=seed)
-    cost = F.col("cost")
-    return (
+    cost = F.coalesce(F.col("cost"), F.lit(0.0))
+    per_day = (
         kept.withColumn("usage_date", usage_date("usage_start_time"))
         .where(F.col("usage_date").isNotNull())
         .groupBy("usage_date")
         .agg(
             F.count(F.lit(1)).alias("sampled_rows"),
-            F.coalesce(F.sum(cost), F.lit(0.0)).alias("_sum"),
-            F.coalesce(F.sum(cost * cost), F.lit(0.0)).alias("_sum_sq"),
-        )
-        .select(
-            "usage_date",
-            "sampled_rows",
-            (F.col("_sum") / f).alias("total_estimate"),
-            F.sqrt(F.col("_sum_sq") * ((1.0 - f) / (f * f))).alias("std_error"),
+            F.sum(cost).alias("_sum"),
+            F.sum(cost * cost).alias("_sum_sq"),
         )
     )
+    # One row per day, so the pooled moment is taken over a table bounded by the calendar.
+    everything = Window.partitionBy()
+    pooled = F.sum("_sum_sq").over(everything) / F.sum("sampled_rows").over(everything)
+    scale = (1.0 - f) / (f * f)
+    per_day_var = F.col("_sum_sq") * scale
+    pooled_var = F.col("sampled_rows") * pooled * scale
+    return per_day.select(
+        "usage_date",
+        "sampled_rows",
+        (F.col("_sum") / f).alias("total_estimate"),
+        F.sqrt(F.greatest(per_day_var, pooled_var)).alias("std_error"),
+    )

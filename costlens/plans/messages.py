@@ -20,6 +20,7 @@ from costlens.operators.compare import comparison_exact, report_lines_exact
 from costlens.operators.ranking import project_ranking
 from costlens.operators.rollup import day_spine, join_null_safe, project_rollup_exact
 from costlens.plans.render import project_detail_tables, project_table, sku_table
+from costlens.sources.tables import materialize
 
 _TEXT = T.StructType(
     [T.StructField("type", T.StringType()), T.StructField("text", T.StringType()), T.StructField("emoji", T.BooleanType())]
@@ -60,6 +61,8 @@ def report_inputs(
     """Report lines and the report-day spine for a range of run dates.
 
     With ``run_dates`` (a DataFrame of ``run_date``) only those dates are reported.
+    The lines are materialised once (see ``materialize``), since every table and
+    message of the report is built from them.
     """
     first_day = first_run - dt.timedelta(days=lag_days)
     last_day = last_run - dt.timedelta(days=lag_days)
@@ -67,8 +70,9 @@ def report_inputs(
         days = day_spine(items.sparkSession, first_day, last_day)
     else:
         days = run_dates.select(F.date_sub("run_date", lag_days).alias("report_date")).distinct()
-    lines = report_lines_exact(comparison_exact(items, first_day, last_day, report_days=days if run_dates is not None else None, lag_days=lag_days))
-    return lines, days
+    chosen = days if run_dates is not None else None
+    lines = report_lines_exact(comparison_exact(items, first_day, last_day, report_days=chosen, lag_days=lag_days))
+    return materialize(lines), days
 
 
 def summary_blocks(lines: DataFrame, days: DataFrame) -> DataFrame:

@@ -15,3 +15,17 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType |
         if err.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)
         raise
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute an intermediate result once and cut its lineage, when branches reuse it.
+
+    The report lines feed the SKU table, its footer, the project table and every
+    reply; without this each branch would scan and aggregate the billing table
+    again. The lines are written with ``checkpoint()`` to the session's
+    checkpoint folder (``spark.checkpoint.dir``), which survives lost executors.
+    Without a checkpoint folder the plan is returned unchanged.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
