@@ -644,6 +644,33 @@ def report_requests_run_job(spark: SparkSession, tables_dir: str, work_dir: str
     )
 
 
+def posted_report_messages_job(
+    spark: SparkSession, tables_dir: str, channel: str = DEFAULT_CHANNEL, project_breakdown: bool = True,
+    thread_details: bool = True,
+) -> DataFrame:
+    """The messages every scheduled run over the table's span would have posted at the time."""
+    it = items(spark, tables_dir, keep=("export_time",))
+    first_run, last_run = run_range(it)
+    return messages.posted_report_messages(
+        it, first_run, last_run, channel, DEFAULT_FALLBACK_TEXT, project_breakdown, thread_details, LAG
+    )
+
+
+def net_daily_cost_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost before and after credits per usage day, project and SKU."""
+    return compare.net_daily_cost(billing(spark, tables_dir))
+
+
+NET_DAILY_COST_SQL = """WITH l AS (
+  SELECT CAST(timezone('UTC', usage_start_time) AS DATE) AS usage_date, project.id AS project_id, sku.description AS sku,
+         CAST(cost AS DECIMAL(28,9)) AS cost,
+         coalesce((SELECT sum(CAST(c.amount AS DECIMAL(28,9))) FROM unnest(credits) AS t(c)), 0) AS credits
+  FROM billing_export)
+SELECT usage_date, project_id, sku, CAST(sum(cost) AS DOUBLE) AS cost, CAST(sum(credits) AS DOUBLE) AS credits,
+  CAST(sum(coalesce(cost, 0) + credits) AS DOUBLE) AS net_cost
+FROM l WHERE usage_date IS NOT NULL GROUP BY usage_date, project_id, sku"""
+
+
 # ------------------------------------------------------------- audits
 
 

@@ -81,6 +81,34 @@ def daily_cost(items: DataFrame) -> DataFrame:
     return daily_cost_exact(items).withColumn("cost", as_double("cost"))
 
 
+def net_daily_cost(billing: DataFrame) -> DataFrame:
+    """Cost before and after credits per usage day, project and SKU.
+
+    Credits are the (negative) amounts in each line's ``credits`` array; a line
+    without credits, or with an empty array, nets to its cost. NULL costs and
+    NULL credit amounts are ignored, as in the other sums.
+    """
+    from costlens.sources.billing import utc_instant
+
+    credit = F.aggregate(
+        F.coalesce(F.col("credits"), F.array()),
+        F.lit(0).cast("decimal(38,9)"),
+        lambda acc, c: (acc + F.coalesce(c["amount"].cast("decimal(28,9)"), F.lit(0))).cast("decimal(38,9)"),
+    )
+    lines = billing.select(
+        usage_date(utc_instant(billing, "usage_start_time")).alias("usage_date"),
+        F.col("project.id").alias("project_id"),
+        F.col("sku.description").alias("sku"),
+        money("cost").alias("cost"),
+        credit.alias("credits"),
+    ).where(F.col("usage_date").isNotNull())
+    return lines.groupBy("usage_date", *KEYS).agg(
+        as_double(F.sum("cost")).alias("cost"),
+        as_double(F.sum("credits")).alias("credits"),
+        as_double(F.sum(F.coalesce(F.col("cost"), F.lit(0)) + F.col("credits"))).alias("net_cost"),
+    )
+
+
 def day_slice(daily: DataFrame, day: dt.date) -> DataFrame:
     """The daily cost rows of one day."""
     return daily.where(F.col("usage_date") == F.lit(day))

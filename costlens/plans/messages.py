@@ -159,6 +159,30 @@ def cost_report_backfill(
     return report_messages(lines, days, channel, fallback_text, project_breakdown, thread_details)
 
 
+def posted_report_messages(
+    billing_items: DataFrame,
+    first_run: dt.date,
+    last_run: dt.date,
+    channel: str,
+    fallback_text: str = DEFAULT_FALLBACK_TEXT,
+    project_breakdown: bool = False,
+    thread_details: bool = False,
+    lag_days: int = DEFAULT_LAG_DAYS,
+) -> DataFrame:
+    """The messages each scheduled run in a range would have posted, from rows exported before it fired.
+
+    ``billing_items`` is the flattened billing table with ``export_time`` kept.
+    Set beside ``cost_report_backfill`` (the same reports over the table as it
+    stands now), it shows what readers were told at the time.
+    """
+    first_day = first_run - dt.timedelta(days=lag_days)
+    last_day = last_run - dt.timedelta(days=lag_days)
+    days = day_spine(billing_items.sparkSession, first_day, last_day)
+    seen = comparison_exact(billing_items, first_day, last_day, as_of_run=True, lag_days=lag_days)
+    lines = materialize(report_lines_exact(seen))
+    return report_messages(lines, days, channel, fallback_text, project_breakdown, thread_details)
+
+
 def request_messages(
     requests: DataFrame,
     items: DataFrame,
@@ -237,6 +261,7 @@ __all__ = [
     "cost_report_backfill",
     "header_block",
     "message_envelope",
+    "posted_report_messages",
     "report_inputs",
     "report_messages",
     "request_messages",
