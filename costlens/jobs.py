@@ -295,9 +295,7 @@ FROM cmp"""
 
 
 def _history_lines(spark: SparkSession, tables_dir: str):
-    it = items(spark, tables_dir)
-    first_run, last_run = run_range(it)
-    return _lines_and_days(it, first_run, last_run)
+    return messages.history_inputs(items(spark, tables_dir), LAG)
 
 
 def sku_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -613,11 +611,8 @@ def cost_report_backfill_job(
     thread_details: bool = True, work_dir: str | None = None,
 ) -> DataFrame:
     """The report of every run date covering the table, in one job, written day by day to the outbox."""
-    it = items(spark, tables_dir)
-    first_run, last_run = run_range(it)
-    msgs = messages.cost_report_backfill(
-        it, first_run, last_run, channel, DEFAULT_FALLBACK_TEXT, project_breakdown, thread_details, LAG
-    )
+    lines, days = _history_lines(spark, tables_dir)
+    msgs = messages.report_messages(lines, days, channel, DEFAULT_FALLBACK_TEXT, project_breakdown, thread_details)
     box = work_folder(spark, "backfill", work_dir)
     outbox.write_outbox(msgs, box)
     return outbox.read_outbox(spark, box).select("report_date", "seq", "parent_seq", "channel", "payload")

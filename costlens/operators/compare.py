@@ -116,8 +116,8 @@ def day_slice(daily: DataFrame, day: dt.date) -> DataFrame:
 
 def pair_sums(
     items: DataFrame,
-    first_report_day: dt.date,
-    last_report_day: dt.date,
+    first_report_day: dt.date | None,
+    last_report_day: dt.date | None,
     report_days: DataFrame | None = None,
     as_of_run: bool = False,
     lag_days: int = DEFAULT_LAG_DAYS,
@@ -129,13 +129,17 @@ def pair_sums(
     as Spark groups them, NULL with NULL, so callers decide how NULL keys match.
     With ``report_days`` (a DataFrame of ``report_date``) only those days inside
     the range are kept. With ``as_of_run`` each report day counts only the rows
-    exported before its scheduled run (report day + lag at 09:00 UTC).
+    exported before its scheduled run (report day + lag at 09:00 UTC). Without
+    bounds every usage day of the table is a report day.
     """
-    lines = usage_window(items, first_report_day - dt.timedelta(days=1), last_report_day)
+    bounded = first_report_day is not None and last_report_day is not None
+    lines = usage_window(items, first_report_day - dt.timedelta(days=1), last_report_day) if bounded else items
     fanned = with_usage_date(lines).withColumn("shift", F.explode(F.array(F.lit(0), F.lit(1))))
-    fanned = fanned.withColumn("report_date", F.date_add("usage_date", F.col("shift"))).where(
-        F.col("report_date").between(F.lit(first_report_day), F.lit(last_report_day))
-    )
+    fanned = fanned.withColumn("report_date", F.date_add("usage_date", F.col("shift")))
+    if bounded:
+        fanned = fanned.where(F.col("report_date").between(F.lit(first_report_day), F.lit(last_report_day)))
+    else:
+        fanned = fanned.where(F.col("report_date").isNotNull())
     if as_of_run:
         fanned = fanned.where(F.col("export_time") < run_cutoff("report_date", lag_days))
     if report_days is not None:
@@ -165,8 +169,8 @@ def comparison_from_pairs(pairs: DataFrame) -> DataFrame:
 
 def comparison_exact(
     items: DataFrame,
-    first_report_day: dt.date,
-    last_report_day: dt.date,
+    first_report_day: dt.date | None,
+    last_report_day: dt.date | None,
     report_days: DataFrame | None = None,
     as_of_run: bool = False,
     lag_days: int = DEFAULT_LAG_DAYS,

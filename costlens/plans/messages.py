@@ -75,6 +75,20 @@ def report_inputs(
     return materialize(lines), days
 
 
+def history_inputs(items: DataFrame, lag_days: int = DEFAULT_LAG_DAYS) -> tuple[DataFrame, DataFrame]:
+    """Report lines and report days for every usage day of the table.
+
+    The comparison of the whole history is materialised once; the report days
+    run from its first to its last day (every usage day of the table), taken
+    from it inside the plan rather than by a separate pass over the table.
+    """
+    cmp = materialize(comparison_exact(items, None, None, lag_days=lag_days))
+    days = cmp.agg(F.min("report_date").alias("lo"), F.max("report_date").alias("hi")).select(
+        F.explode(F.sequence("lo", "hi")).alias("report_date")
+    )
+    return report_lines_exact(cmp), days
+
+
 def summary_blocks(lines: DataFrame, days: DataFrame) -> DataFrame:
     """Per report day: summary blocks without and with the project table."""
     skus = sku_table(lines, days).withColumnRenamed("text", "sku_text")
