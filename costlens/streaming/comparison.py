@@ -2,7 +2,7 @@
 
 Newly landed rows can only change the report days they fall on and the day
 after (whose baseline they are). Each batch of rows therefore (1) adds its
-partial daily sums to the daily store (see ``costlens.streaming.daily``), and
+daily sums to the daily table (see ``costlens.streaming.daily``), and
 (2) recomputes the comparison of just those report days from the daily store
 and replaces their partitions of the comparison table. Untouched days stay as
 they are. Replaying a batch rewrites the same partitions with the same rows.
@@ -26,7 +26,7 @@ from costlens.operators.compare import report_lines_exact, to_output
 from costlens.sources.billing import nested_projection
 from costlens.sources.outbox import write_outbox
 from costlens.sources.tables import read_parquet_or_empty
-from costlens.streaming.daily import billing_stream, read_partials, run_until_caught_up, write_partials
+from costlens.streaming.daily import billing_stream, merge_into_daily, read_daily_cost, run_until_caught_up
 
 COMPARISON_SCHEMA = T.StructType(
     [
@@ -41,13 +41,13 @@ COMPARISON_SCHEMA = T.StructType(
 
 
 def store_paths(root: str) -> tuple[str, str, str]:
-    """Daily partial sums, comparison table and merged-batch log under one root folder."""
+    """Daily table, comparison table and merged-batch log under one root folder."""
     root = root.rstrip("/")
     return f"{root}/daily", f"{root}/comparison", f"{root}/merged_batches"
 
 
 def comparison_of_days(daily: DataFrame, report_days: DataFrame) -> DataFrame:
-    """Comparison rows of the given report days from daily sums (several partial rows per key allowed)."""
+    """Comparison rows of the given report days from daily sums."""
     fanned = daily.withColumn("shift", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn(
         "report_date", F.date_add("usage_date", F.col("shift"))
     )
@@ -56,11 +56,11 @@ def comparison_of_days(daily: DataFrame, report_days: DataFrame) -> DataFrame:
     sums = fanned.groupBy("report_date", "project_id", "sku").agg(
         F.sum(F.when(current, F.col("cost"))).alias("cost"),
         F.sum(F.when(~current, F.col("cost"))).alias("baseline_sum"),
-        F.count(F.when(current, F.lit(1))).alias("partials"),
+        F.count(F.when(current, F.lit(1))).alias("current_rows"),
     )
     keys_present = F.col("project_id").isNotNull() & F.col("sku").isNotNull()
     baseline = F.when(keys_present, F.col("baseline_sum"))
-    return sums.where(F.col("partials") > 0).select(
+    return sums.where(F.col("current_rows") > 0).select(
         "project_id",
         "sku",
         "cost",
@@ -81,15 +81,13 @@ def merge_batch(spark: SparkSession, items: DataFrame, batch_id: int, root: str)
     Returns the report days whose comparison was recomputed.
     """
     daily_path, comparison_path, _ = store_paths(root)
-    partial = write_partials(items, batch_id, daily_path)
-    # The days a batch touches are bounded by the calendar, so collecting them is small.
-    touched = sorted({r["usage_date"] for r in partial.select("usage_date").distinct().collect()})
+    touched = merge_into_daily(items, batch_id, daily_path)
     if not touched:
         return []
     affected = sorted(set(touched) | {d + dt.timedelta(days=1) for d in touched})
     days = spark.createDataFrame([(d,) for d in affected], "report_date date")
     needed = sorted(set(affected) | {d - dt.timedelta(days=1) for d in affected})
-    daily = read_partials(spark, daily_path).where(F.col("usage_date").isin(needed))
+    daily = read_daily_cost(spark, daily_path, exact=True).where(F.col("usage_date").isin(needed))
     fresh = comparison_of_days(daily, days)
     (
         fresh.write.mode("overwrite")

@@ -1,13 +1,15 @@
 """Daily sums kept current while billing export rows stream in.
 
 Late rows are the norm in a billing export (a day keeps receiving rows for
-weeks), so no watermark may drop them, and aggregation state keyed by every
-(day, project, SKU) would grow without bound. The stream therefore keeps no
-aggregation state: each micro-batch writes its own partial daily sums into the
-partitions (usage_date, batch_id) of a table, replacing exactly those
-partitions. A replayed micro-batch (same id, same rows, as Spark guarantees
-after a restart) rewrites the same partitions with the same rows, so nothing is
-counted twice; readers add the partials up.
+weeks), so no watermark may drop them, and streaming aggregation state keyed by
+every (day, project, SKU) would grow without bound. The stream therefore keeps
+no aggregation state. The daily table itself is the state: one partition per
+usage day, one row per (day, project, SKU), each row carrying the id of the last
+micro-batch merged into its day. A micro-batch sums its own rows per day, adds
+them to the stored rows of just the days it touched, and replaces those day
+partitions. A replayed micro-batch (same id and rows, as Spark guarantees after
+a restart) finds its id already recorded on a day and leaves that day alone, so
+nothing is counted twice, even if the earlier attempt stopped half way.
 """
 
 from __future__ import annotations
@@ -22,15 +24,15 @@ from costlens.config import DEFAULT_LAG_DAYS, RUN_HOUR_UTC
 from costlens.functions.columns import as_double, day_start, money, usage_date
 from costlens.operators.compare import daily_cost_exact
 from costlens.sources.billing import check_billing_schema, nested_projection
-from costlens.sources.tables import read_parquet_or_empty
+from costlens.sources.tables import materialize, read_parquet_or_empty
 
-PARTIAL_SCHEMA = T.StructType(
+DAILY_SCHEMA = T.StructType(
     [
         T.StructField("project_id", T.StringType()),
         T.StructField("sku", T.StringType()),
         T.StructField("cost", T.DecimalType(38, 9)),
+        T.StructField("through_batch", T.LongType()),
         T.StructField("usage_date", T.DateType()),
-        T.StructField("batch_id", T.LongType()),
     ]
 )
 
@@ -83,25 +85,50 @@ def run_until_caught_up(stream: DataFrame, batch_fn: Callable[[DataFrame, int],
         raise RuntimeError(f"streaming query failed: {failure}")
 
 
-def write_partials(items: DataFrame, batch_id: int, table_path: str) -> DataFrame:
-    """Write one micro-batch's daily sums into its own partitions; returns them."""
-    partial = daily_cost_exact(items).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    (
-        partial.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("usage_date", "batch_id")
-        .parquet(table_path)
-    )
-    return partial
+def merge_into_daily(items: DataFrame, batch_id: int, table_path: str) -> list:
+    """Add one micro-batch of flattened billing rows to the daily table; returns the days it touched.
+
+    The batch's daily sums are materialised first (they are small), so reading
+    the touched days and rewriting them is not one plan reading and overwriting
+    the same files.
+    """
+    spark = items.sparkSession
+    partial = materialize(daily_cost_exact(items), required=True)
+    # The days a batch touches are bounded by the calendar, so collecting them is small.
+    touched = sorted(r["usage_date"] for r in partial.select("usage_date").distinct().collect())
+    if not touched:
+        return []
+    stored = read_daily(spark, table_path).where(F.col("usage_date").isin(touched))
+    # Days where this batch is already recorded were merged by an earlier attempt.
+    done = {r["usage_date"] for r in stored.where(F.col("through_batch") >= batch_id).select("usage_date").distinct().collect()}
+    pending = [d for d in touched if d not in done]
+    if pending:
+        merged = (
+            stored.where(F.col("usage_date").isin(pending))
+            .select("usage_date", "project_id", "sku", "cost")
+            .unionByName(partial.where(F.col("usage_date").isin(pending)))
+            .groupBy("usage_date", "project_id", "sku")
+            .agg(F.sum("cost").alias("cost"))
+            .withColumn("through_batch", F.lit(batch_id).cast("long"))
+        )
+        (
+            materialize(merged, required=True)
+            .select("project_id", "sku", "cost", "through_batch", "usage_date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("usage_date")
+            .parquet(table_path)
+        )
+    return touched
 
 
-def read_partials(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_parquet_or_empty(spark, table_path, PARTIAL_SCHEMA)
+def read_daily(spark: SparkSession, table_path: str) -> DataFrame:
+    return read_parquet_or_empty(spark, table_path, DAILY_SCHEMA)
 
 
 def read_daily_cost(spark: SparkSession, table_path: str, exact: bool = False) -> DataFrame:
-    """Daily cost per (usage_date, project_id, sku), adding up every batch's partial sums."""
-    daily = read_partials(spark, table_path).groupBy("usage_date", "project_id", "sku").agg(F.sum("cost").alias("cost"))
+    """Daily cost per (usage_date, project_id, sku) as the daily table holds it."""
+    daily = read_daily(spark, table_path).select("usage_date", "project_id", "sku", "cost")
     return daily if exact else daily.withColumn("cost", as_double("cost"))
 
 
@@ -117,7 +144,7 @@ def incremental_daily_cost(
     stream = billing_stream(spark, source_path, fmt, max_files_per_trigger)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_partials(nested_projection(df), batch_id, table_path)
+        merge_into_daily(nested_projection(df), batch_id, table_path)
 
     run_until_caught_up(stream, batch, checkpoint)
     return read_daily_cost(spark, table_path)

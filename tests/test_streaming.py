@@ -119,3 +119,24 @@ def test_replay_resumes_and_equals_as_of_runs(spark, data_dir, scratch):
     assert rows(got) == rows(report_as_of_run(items, first, last))
     log = spark.read.parquet(f"{root}/finished_runs")
     assert log.count() == log.select(F.countDistinct("run_date")).first()[0] == (last - first).days + 1
+
+
+def test_merge_into_daily_counts_a_replayed_batch_once(spark, scratch):
+    from conftest import billing_frame
+    from costlens.sources.billing import nested_projection
+    from costlens.streaming.daily import merge_into_daily, read_daily_cost
+
+    path = f"{scratch}/daily"
+    first = billing_frame(spark, [("p1", "vm", "2024-03-01 10:00:00", 1.5), ("p1", "vm", "2024-03-02 10:00:00", 2.0)])
+    second = billing_frame(spark, [("p1", "vm", "2024-03-02 11:00:00", 0.25), (None, "disk", "2024-03-03 01:00:00", 4.0)])
+    assert merge_into_daily(nested_projection(first), 0, path) == [dt.date(2024, 3, 1), dt.date(2024, 3, 2)]
+    merge_into_daily(nested_projection(second), 1, path)
+    # A restart hands the same batch ids and rows over again.
+    merge_into_daily(nested_projection(second), 1, path)
+    merge_into_daily(nested_projection(first), 0, path)
+    got = rows(read_daily_cost(spark, path))
+    assert got == [
+        (dt.date(2024, 3, 1), "p1", "vm", 1.5),
+        (dt.date(2024, 3, 2), "p1", "vm", 2.25),
+        (dt.date(2024, 3, 3), None, "disk", 4.0),
+    ]
