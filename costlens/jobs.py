@@ -325,6 +325,24 @@ PROJECT_ROLLUP_SQL = _history(COMPARISON_SQL, LINES_SQL) + f"""SELECT report_dat
   {_total_delta('sum(cost)', 'sum(coalesce(baseline_cost, 0))')} AS delta_pct
 FROM lines GROUP BY report_date, project_id"""
 
+def project_cost_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report day, each project's share of the reported cost and of the reported change."""
+    lines, _ = _history_lines(spark, tables_dir)
+    return rollup.project_cost_share(lines)
+
+
+PROJECT_COST_SHARE_SQL = _history(COMPARISON_SQL, LINES_SQL, """pr AS (
+  SELECT report_date, project_id, sum(cost) AS cost, sum(coalesce(baseline_cost, 0)) AS baseline_cost,
+         sum(cost) - sum(coalesce(baseline_cost, 0)) AS change
+  FROM lines GROUP BY report_date, project_id)""", """dt AS (
+  SELECT report_date, CAST(sum(cost) AS DOUBLE) AS day_cost, CAST(sum(change) AS DOUBLE) AS day_change
+  FROM pr GROUP BY report_date)""") + """SELECT p.report_date, p.project_id, CAST(p.cost AS DOUBLE) AS cost,
+  CAST(p.baseline_cost AS DOUBLE) AS baseline_cost, CAST(p.change AS DOUBLE) AS change,
+  CASE WHEN d.day_cost <> 0 THEN CAST(p.cost AS DOUBLE) / d.day_cost END AS cost_share,
+  CASE WHEN d.day_change <> 0 THEN CAST(p.change AS DOUBLE) / d.day_change END AS change_share
+FROM pr p JOIN dt d ON p.report_date = d.report_date"""
+
+
 DAYS_SQL = """days AS (SELECT CAST(d AS DATE) AS report_date
   FROM span, range(span.first_day, span.last_day + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d))"""
 

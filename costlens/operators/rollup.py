@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from costlens.functions.columns import baseline_or_zero, money, null_safe_on, rollup_delta_pct
+from costlens.functions.columns import as_double, baseline_or_zero, money, null_safe_on, rollup_delta_pct
 
 
 def day_spine(spark: SparkSession, first_day: dt.date, last_day: dt.date, name: str = "report_date") -> DataFrame:
@@ -84,6 +84,35 @@ def overall_total_exact(lines: DataFrame, report_days: DataFrame) -> DataFrame:
     )
 
 
+def project_cost_share(lines: DataFrame) -> DataFrame:
+    """Per report day and project: its part of the day's reported cost and of the reported change.
+
+    ``change`` is the project's cost minus its baseline (a missing baseline
+    counting as zero, as in every total). ``cost_share`` and ``change_share``
+    divide by the day's overall cost and overall change over the same report
+    lines, so each day's shares add up to one; a share is NULL when the day's
+    total it divides by is zero. A project whose change has the opposite sign of
+    the day's change gets a negative change share: it offsets the overall move.
+
+    The day totals are a window over the per-project rollup, which holds one
+    row per project and day, so no partition grows with the billing lines.
+    """
+    by_project = lines.groupBy("report_date", "project_id").agg(*_totals())
+    by_project = by_project.withColumn("change", F.col("cost") - F.col("baseline_cost"))
+    day = Window.partitionBy("report_date")
+    day_cost = as_double(F.sum("cost").over(day))
+    day_change = as_double(F.sum("change").over(day))
+    return by_project.select(
+        "report_date",
+        "project_id",
+        as_double("cost").alias("cost"),
+        as_double("baseline_cost").alias("baseline_cost"),
+        as_double("change").alias("change"),
+        F.when(day_cost != 0, as_double("cost") / day_cost).alias("cost_share"),
+        F.when(day_change != 0, as_double("change") / day_change).alias("change_share"),
+    )
+
+
 def rollup_levels_exact(lines: DataFrame, report_days: DataFrame) -> DataFrame:
     """The three rollups in one aggregation pass, as (report_date, level, name) rows.
 
@@ -136,6 +165,7 @@ __all__ = [
     "sku_rollup_exact",
     "project_rollup_exact",
     "overall_total_exact",
+    "project_cost_share",
     "rollup_levels_exact",
     "join_null_safe",
     "null_safe_on",

@@ -6,7 +6,7 @@ import json
 from conftest import billing_frame
 from costlens.operators.compare import report_series
 from costlens.operators.ranking import project_ranking, project_sku_ranking, sku_ranking
-from costlens.operators.rollup import project_rollup_exact, sku_rollup_exact
+from costlens.operators.rollup import project_cost_share, project_rollup_exact, sku_rollup_exact
 from costlens.plans.messages import report_inputs, report_messages
 from costlens.plans.render import column_widths, project_detail_tables, project_table, sku_table
 from costlens.sources.billing import nested_projection
@@ -119,3 +119,25 @@ def test_outbox_rewrite_replaces_only_its_day(spark, scratch):
     day = dt.date(2024, 1, 15)
     assert all(json.loads(p)["channel"] == "C2" for (d, _), p in after.items() if d == day)
     assert all(after[k] == before[k] for k in after if k[0] != day)
+
+
+def test_project_shares_add_up_and_offsetting_project_is_negative(spark):
+    rows = [
+        ("up", "a", DAY, 30.0), ("up", "a", BASE, 10.0),
+        ("down", "b", DAY, 5.0), ("down", "b", BASE, 15.0),
+        (None, "c", DAY, 15.0),
+    ]
+    lines, _ = report(spark, rows)
+    got = {r.project_id: r for r in project_cost_share(lines).collect()}
+    assert {k: r.change for k, r in got.items()} == {"up": 20.0, "down": -10.0, None: 15.0}
+    assert got["up"].cost_share == 0.6 and got[None].cost_share == 0.3
+    assert got["down"].change_share == -10.0 / 25.0
+    assert abs(sum(r.change_share for r in got.values()) - 1.0) < 1e-12
+
+
+def test_project_change_share_is_null_when_the_day_does_not_move(spark):
+    rows = [("a", "x", DAY, 12.0), ("a", "x", BASE, 10.0), ("b", "y", DAY, 8.0), ("b", "y", BASE, 10.0)]
+    lines, _ = report(spark, rows)
+    got = project_cost_share(lines).collect()
+    assert sorted((r.project_id, r.cost_share) for r in got) == [("a", 0.6), ("b", 0.4)]
+    assert all(r.change_share is None for r in got)
