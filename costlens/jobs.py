@@ -751,6 +751,28 @@ FROM days d LEFT JOIN sp a ON a.usage_date = d.report_date LEFT JOIN sp b ON b.u
   LEFT JOIN tot t ON t.report_date = d.report_date"""
 
 
+def cost_type_spend_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report day and cost type, spend beside the baseline day and its part of the day's change."""
+    it = items(spark, tables_dir, keep=("cost_type",))
+    first_run, last_run = run_range(it)
+    return audit.cost_type_spend_change(it, first_run, last_run, LAG)
+
+
+COST_TYPE_SPEND_CHANGE_SQL = _with(ITEMS_SQL.replace("export_time, cost,", "export_time, cost, cost_type,"), SPAN_SQL, """f AS (
+  SELECT usage_date AS report_date, cost_type, money AS cur, NULL AS base FROM items
+  UNION ALL
+  SELECT CAST(usage_date + 1 AS DATE), cost_type, NULL, money FROM items)""", """g AS (
+  SELECT report_date, cost_type, coalesce(sum(cur), 0) AS spend, coalesce(sum(base), 0) AS baseline_spend
+  FROM f WHERE report_date BETWEEN (SELECT first_day FROM span) AND (SELECT last_day FROM span)
+  GROUP BY report_date, cost_type)""") + f"""SELECT report_date, cost_type, CAST(spend AS DOUBLE) AS spend,
+  CAST(baseline_spend AS DOUBLE) AS baseline_spend, CAST(spend - baseline_spend AS DOUBLE) AS change,
+  {_total_delta('spend', 'baseline_spend')} AS delta_pct,
+  CASE WHEN CAST(sum(spend - baseline_spend) OVER (PARTITION BY report_date) AS DOUBLE) <> 0
+       THEN CAST(spend - baseline_spend AS DOUBLE) / CAST(sum(spend - baseline_spend) OVER (PARTITION BY report_date) AS DOUBLE)
+  END AS change_share
+FROM g"""
+
+
 def sku_label_collisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SKU texts that share their printed label with another text."""
     return audit.sku_label_collisions(billing(spark, tables_dir))

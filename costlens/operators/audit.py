@@ -200,6 +200,47 @@ def overall_spend_change(
     )
 
 
+def cost_type_spend_change(
+    items: DataFrame, first_run: dt.date, last_run: dt.date, lag_days: int = DEFAULT_LAG_DAYS
+) -> DataFrame:
+    """Per report day and cost type, spend beside the baseline day's, and its part of the day's change.
+
+    The report adds regular usage, tax, adjustments and rounding corrections
+    into one figure; this splits every line of the export (report lines or not)
+    by ``cost_type`` so a reader can tell whether a move came from usage or
+    from, say, a one-off adjustment. ``items`` must carry ``cost_type``.
+
+    Like the comparison, each line is emitted for its own day and as the next
+    day's baseline and one aggregation adds both sides, so a cost type billed
+    only on the baseline day still gets a row (with zero spend). Delta uses the
+    total rule; ``change_share`` divides the type's change by the day's change
+    over all types, NULL when the day's spend did not move.
+    """
+    first_day = first_run - dt.timedelta(days=lag_days)
+    last_day = last_run - dt.timedelta(days=lag_days)
+    lines = with_usage_date(usage_window(items, first_day - dt.timedelta(days=1), last_day))
+    fanned = lines.withColumn("shift", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn(
+        "report_date", F.date_add("usage_date", F.col("shift"))
+    )
+    fanned = fanned.where(F.col("report_date").between(F.lit(first_day), F.lit(last_day)))
+    zero = F.lit(0).cast("decimal(38,9)")
+    sums = fanned.groupBy("report_date", "cost_type").agg(
+        F.coalesce(F.sum(F.when(F.col("shift") == 0, money("cost"))), zero).alias("spend"),
+        F.coalesce(F.sum(F.when(F.col("shift") == 1, money("cost"))), zero).alias("baseline_spend"),
+    )
+    change = F.col("spend") - F.col("baseline_spend")
+    day_change = as_double(F.sum(change).over(Window.partitionBy("report_date")))
+    return sums.select(
+        "report_date",
+        "cost_type",
+        as_double("spend").alias("spend"),
+        as_double("baseline_spend").alias("baseline_spend"),
+        as_double(change).alias("change"),
+        rollup_delta_pct("spend", "baseline_spend").alias("delta_pct"),
+        F.when(day_change != 0, as_double(change) / day_change).alias("change_share"),
+    )
+
+
 def baseline_only_pairs(
     items: DataFrame, first_run: dt.date, last_run: dt.date, lag_days: int = DEFAULT_LAG_DAYS
 ) -> DataFrame:

@@ -141,3 +141,22 @@ def test_project_change_share_is_null_when_the_day_does_not_move(spark):
     got = project_cost_share(lines).collect()
     assert sorted((r.project_id, r.cost_share) for r in got) == [("a", 0.6), ("b", 0.4)]
     assert all(r.change_share is None for r in got)
+
+
+def test_cost_type_billed_only_on_the_baseline_day_shows_zero_spend(spark):
+    from pyspark.sql import functions as F
+
+    from costlens.operators.audit import cost_type_spend_change
+
+    rows = [("p", "a", DAY, 12.0), ("p", "a", BASE, 10.0), ("p", "tax", BASE, 3.0), (None, "b", DAY, 1.0)]
+    types = {"a": "regular", "b": "regular", "tax": "tax"}
+    mapping = F.create_map(*[F.lit(x) for kv in types.items() for x in kv])
+    items = nested_projection(billing_frame(spark, rows)).withColumn("cost_type", mapping[F.col("sku")])
+    got = {(r.report_date, r.cost_type): r for r in cost_type_spend_change(items, RUN, RUN).collect()}
+    day = RUN - dt.timedelta(days=2)
+    assert set(got) == {(day, "regular"), (day, "tax")}
+    regular, tax = got[(day, "regular")], got[(day, "tax")]
+    assert (regular.spend, regular.baseline_spend, regular.delta_pct) == (13.0, 10.0, 30)
+    assert (tax.spend, tax.baseline_spend, tax.change, tax.delta_pct) == (0.0, 3.0, -3.0, -100)
+    # The day's spend did not move (13 against 13), so no type has a share of its change.
+    assert regular.change_share is None and tax.change_share is None
