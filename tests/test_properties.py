@@ -71,3 +71,59 @@ def test_row_order_and_partitioning_change_nothing(spark, case):
         details = sorted((r.project_id or "", r.text) for r in project_detail_tables(lines).collect())
         out.append((tables, details))
     assert out[0] == out[1]
+
+
+def _brute_project_shares(case):
+    """Project totals and shares per report day, straight from the report's rules."""
+    from decimal import Decimal
+
+    def day_sums(day):
+        sums = {}
+        for p, s, d, _, c in case:
+            if DAYS[d] != day:
+                continue
+            prev = sums.get((p, s))
+            if c is None:
+                sums[(p, s)] = prev
+            else:
+                sums[(p, s)] = (prev or Decimal(0)) + Decimal(repr(c))
+        return sums
+
+    out = {}
+    for day in DAYS:
+        cur, base = day_sums(day), day_sums(day - dt.timedelta(days=1))
+        projects = {}
+        for (p, s), cost in cur.items():
+            if cost is None or cost == 0:
+                continue
+            b = base.get((p, s)) if p is not None and s is not None else None
+            c0, b0 = projects.get(p, (Decimal(0), Decimal(0)))
+            projects[p] = (c0 + cost, b0 + (b or Decimal(0)))
+        day_cost = sum((c for c, _ in projects.values()), Decimal(0))
+        day_change = sum((c - b for c, b in projects.values()), Decimal(0))
+        for p, (c, b) in projects.items():
+            out[(day, p)] = (
+                float(c),
+                float(b),
+                float(c) / float(day_cost) if day_cost != 0 else None,
+                float(c - b) / float(day_change) if day_change != 0 else None,
+            )
+    return out
+
+
+@slow
+@given(cases)
+def test_project_shares_match_brute_force(spark, case):
+    from costlens.operators.rollup import project_cost_share
+
+    items = nested_projection(billing_frame(spark, to_rows(case)))
+    lines, _ = report_inputs(items, DAYS[0] + dt.timedelta(days=2), DAYS[-1] + dt.timedelta(days=2))
+    got = {
+        (r.report_date, r.project_id): (r.cost, r.baseline_cost, r.cost_share, r.change_share)
+        for r in project_cost_share(lines).collect()
+    }
+    want = _brute_project_shares(case)
+    assert set(got) == set(want)
+    for key, values in want.items():
+        for g, w in zip(got[key], values):
+            assert (g is None and w is None) or abs(g - w) < 1e-9 * max(1.0, abs(w))
