@@ -773,6 +773,16 @@ COST_TYPE_SPEND_CHANGE_SQL = _with(ITEMS_SQL.replace("export_time, cost,", "expo
 FROM g"""
 
 
+def export_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage days in the table's span without any billing row, and the report days they spoil."""
+    return audit.export_gaps(items(spark, tables_dir))
+
+
+EXPORT_GAPS_SQL = _with(ITEMS_SQL, SPAN_SQL, DAYS_SQL) + """SELECT report_date AS usage_date, report_date,
+  CAST(report_date + 1 AS DATE) AS next_report_date
+FROM days WHERE report_date NOT IN (SELECT usage_date FROM items WHERE usage_date IS NOT NULL)"""
+
+
 def sku_label_collisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SKU texts that share their printed label with another text."""
     return audit.sku_label_collisions(billing(spark, tables_dir))

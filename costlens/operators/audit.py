@@ -265,6 +265,29 @@ def zero_net_pairs(items: DataFrame, first_run: dt.date, last_run: dt.date, lag_
     )
 
 
+def export_gaps(items: DataFrame) -> DataFrame:
+    """Usage days inside the table's span with no billing row at all, and the report days they spoil.
+
+    A missing day reports nothing on its own run (``report_date`` is the day
+    itself) and leaves the next day's run without a baseline, so every line of
+    ``next_report_date`` prints N/A and its totals have no delta. The per-day
+    quality counts cannot show such days, since a day without rows has no row.
+
+    The days present are a distinct over the usage day (combined before the
+    shuffle, so one row per day and task moves); the span and the anti-join run
+    on that one-row-per-day table.
+    """
+    present = with_usage_date(items).where(F.col("usage_date").isNotNull()).select("usage_date").distinct()
+    spine = present.agg(F.min("usage_date").alias("lo"), F.max("usage_date").alias("hi")).select(
+        F.explode(F.sequence("lo", "hi")).alias("usage_date")
+    )
+    return spine.join(present, "usage_date", "left_anti").select(
+        "usage_date",
+        F.col("usage_date").alias("report_date"),
+        F.date_add("usage_date", 1).alias("next_report_date"),
+    )
+
+
 def null_project_spend(items: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """Per report day, spend with no project, which the report can never compare with a baseline."""
     totals = daily_totals(items, first_day - dt.timedelta(days=1), last_day)

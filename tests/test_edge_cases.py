@@ -160,3 +160,18 @@ def test_cost_type_billed_only_on_the_baseline_day_shows_zero_spend(spark):
     assert (tax.spend, tax.baseline_spend, tax.change, tax.delta_pct) == (0.0, 3.0, -3.0, -100)
     # The day's spend did not move (13 against 13), so no type has a share of its change.
     assert regular.change_share is None and tax.change_share is None
+
+
+def test_export_gap_names_the_missing_day_and_the_run_it_spoils(spark):
+    from costlens.operators.audit import export_gaps
+
+    rows = [("p", "a", "2024-01-10 08:00:00", 1.0), ("p", "a", "2024-01-13 23:59:59", 2.0), ("p", "a", "2024-01-11 00:00:00", None)]
+    got = [tuple(r) for r in export_gaps(nested_projection(billing_frame(spark, rows))).orderBy("usage_date").collect()]
+    day = dt.date(2024, 1, 12)
+    assert got == [(day, day, dt.date(2024, 1, 13))]
+
+
+def test_export_gaps_of_an_empty_table_is_empty(spark):
+    from costlens.operators.audit import export_gaps
+
+    assert export_gaps(nested_projection(billing_frame(spark, []))).count() == 0
