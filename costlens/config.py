@@ -17,7 +17,9 @@ RUN_HOUR_UTC = 9
 
 # Money is summed as an exact decimal so that sums do not depend on row order
 # or partitioning, and a pair that nets to zero is exactly zero.
-MONEY_TYPE = "decimal(28,9)"
+# Fifteen decimals keep per-request prices far below a cent.
+MONEY_TYPE = "decimal(28,15)"
+MONEY_SUM_TYPE = "decimal(38,15)"
 
 # Header texts and footer labels of the three kinds of table.
 SKU_HEADERS = ("SKU", "Cost", "Delta")

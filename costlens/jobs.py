@@ -71,23 +71,33 @@ def latest_run_date(items_df: DataFrame) -> dt.date:
     return last + dt.timedelta(days=LAG)
 
 
-def run_range(items_df: DataFrame) -> tuple[dt.date, dt.date]:
-    """Run dates whose report days cover every usage day of the table."""
-    span = usage_span(items_df)
-    if span is None:
-        today = dt.date.today()
-        return today, today
-    return span[0] + dt.timedelta(days=LAG), span[1] + dt.timedelta(days=LAG)
+def run_range(
+    items_df: DataFrame, first_run: dt.date | None = None, last_run: dt.date | None = None
+) -> tuple[dt.date, dt.date]:
+    """The run dates asked for; one left out is taken from the table's first or last usage day."""
+    if first_run and last_run:
+        return first_run, last_run
+    span = usage_span(items_df) or (dt.date.today() - dt.timedelta(days=LAG),) * 2
+    return first_run or span[0] + dt.timedelta(days=LAG), last_run or span[1] + dt.timedelta(days=LAG)
 
 
-def report_range(items_df: DataFrame) -> tuple[dt.date, dt.date]:
-    first_run, last_run = run_range(items_df)
-    return first_run - dt.timedelta(days=LAG), last_run - dt.timedelta(days=LAG)
+def report_range(
+    items_df: DataFrame, first_run: dt.date | None = None, last_run: dt.date | None = None
+) -> tuple[dt.date, dt.date]:
+    """The report days of ``run_range``."""
+    first, last = run_range(items_df, first_run, last_run)
+    return first - dt.timedelta(days=LAG), last - dt.timedelta(days=LAG)
 
 
 def work_folder(spark: SparkSession, name: str, work_dir: str | None = None) -> str:
-    """A fresh folder for a stateful job: under ``work_dir``, else under the session's checkpoint dir."""
-    base = work_dir or spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """Where a stateful job keeps its state.
+
+    Under ``work_dir`` it is the same folder each time, so a later call carries
+    on. Without one it is a new folder under the session's checkpoint folder.
+    """
+    if work_dir:
+        return f"{work_dir.rstrip('/')}/{name}"
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise ValueError("set spark.checkpoint.dir (a shared folder) or pass work_dir")
     return f"{base.rstrip('/')}/costlens/{name}-{uuid.uuid4().hex}"
@@ -268,10 +278,13 @@ BASELINE_OR_ZERO_SQL = _latest(COMPARISON_SQL, LINES_SQL) + """SELECT report_dat
   CAST(coalesce(baseline_cost, 0) AS DOUBLE) AS baseline_total_part FROM lines"""
 
 
-def report_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_series_job(
+    spark: SparkSession, tables_dir: str,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """The comparison of every report day in the table, in one job."""
     it = items(spark, tables_dir)
-    first, last = report_range(it)
+    first, last = report_range(it, first_run, last_run)
     return compare.report_series(it, first, last)
 
 
@@ -294,13 +307,21 @@ FROM cmp"""
 # ------------------------------------------------------------- rollups
 
 
-def _history_lines(spark: SparkSession, tables_dir: str):
-    return messages.history_inputs(items(spark, tables_dir), LAG)
+def _history_lines(
+    spark: SparkSession, tables_dir: str, first_run: dt.date | None = None, last_run: dt.date | None = None
+):
+    it = items(spark, tables_dir)
+    if first_run or last_run:
+        return messages.report_inputs(it, *run_range(it, first_run, last_run), LAG)
+    return messages.history_inputs(it, LAG)
 
 
-def sku_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sku_rollup_job(
+    spark: SparkSession, tables_dir: str,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """Per report day, totals of each SKU label across projects."""
-    lines, _ = _history_lines(spark, tables_dir)
+    lines, _ = _history_lines(spark, tables_dir, first_run, last_run)
     return compare.to_output(rollup.sku_rollup_exact(lines)).select(
         "report_date", "sku_label", "cost", "baseline_cost", "delta_pct"
     )
@@ -312,9 +333,12 @@ SKU_ROLLUP_SQL = _history(COMPARISON_SQL, LINES_SQL) + f"""SELECT report_date, s
 FROM lines GROUP BY report_date, sku_label"""
 
 
-def project_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def project_rollup_job(
+    spark: SparkSession, tables_dir: str,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """Per report day, totals of each project over its report lines."""
-    lines, _ = _history_lines(spark, tables_dir)
+    lines, _ = _history_lines(spark, tables_dir, first_run, last_run)
     return compare.to_output(rollup.project_rollup_exact(lines)).select(
         "report_date", "project_id", "cost", "baseline_cost", "delta_pct"
     )
@@ -325,9 +349,12 @@ PROJECT_ROLLUP_SQL = _history(COMPARISON_SQL, LINES_SQL) + f"""SELECT report_dat
   {_total_delta('sum(cost)', 'sum(coalesce(baseline_cost, 0))')} AS delta_pct
 FROM lines GROUP BY report_date, project_id"""
 
-def project_cost_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def project_cost_share_job(
+    spark: SparkSession, tables_dir: str,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """Per report day, each project's share of the reported cost and of the reported change."""
-    lines, _ = _history_lines(spark, tables_dir)
+    lines, _ = _history_lines(spark, tables_dir, first_run, last_run)
     return rollup.project_cost_share(lines)
 
 
@@ -347,9 +374,12 @@ DAYS_SQL = """days AS (SELECT CAST(d AS DATE) AS report_date
   FROM span, range(span.first_day, span.last_day + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d))"""
 
 
-def overall_total_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def overall_total_job(
+    spark: SparkSession, tables_dir: str,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """Per report day, the overall totals of the report, zero without lines."""
-    lines, days = _history_lines(spark, tables_dir)
+    lines, days = _history_lines(spark, tables_dir, first_run, last_run)
     return compare.to_output(rollup.overall_total_exact(lines, days))
 
 
@@ -360,9 +390,12 @@ SELECT d.report_date, CAST(coalesce(t.cost, 0) AS DOUBLE) AS cost, CAST(coalesce
 FROM days d LEFT JOIN tot t ON d.report_date = t.report_date"""
 
 
-def rollup_delta_pct_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rollup_delta_pct_job(
+    spark: SparkSession, tables_dir: str,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """All three rollups of every report day in one result."""
-    lines, days = _history_lines(spark, tables_dir)
+    lines, days = _history_lines(spark, tables_dir, first_run, last_run)
     return compare.to_output(rollup.rollup_levels_exact(lines, days)).select(
         "report_date", "level", "name", "cost", "baseline_cost", "delta_pct"
     )
@@ -383,9 +416,12 @@ SELECT report_date, level, name, CAST(cost AS DOUBLE) AS cost, CAST(baseline_cos
 # ------------------------------------------------------------- rankings
 
 
-def sku_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sku_ranking_job(
+    spark: SparkSession, tables_dir: str,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """Per report day, SKU labels ranked by cost as the SKU table lists them."""
-    lines, _ = _history_lines(spark, tables_dir)
+    lines, _ = _history_lines(spark, tables_dir, first_run, last_run)
     return compare.to_output(ranking.sku_ranking(rollup.sku_rollup_exact(lines))).select(
         "report_date", "sku_label", "cost", "rank"
     )
@@ -399,9 +435,12 @@ SKU_RANKING_SQL = _history(COMPARISON_SQL, LINES_SQL, """firsts AS (
 FROM firsts"""
 
 
-def project_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def project_ranking_job(
+    spark: SparkSession, tables_dir: str,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """Per report day, projects ranked by cost."""
-    lines, _ = _history_lines(spark, tables_dir)
+    lines, _ = _history_lines(spark, tables_dir, first_run, last_run)
     return compare.to_output(ranking.project_ranking(rollup.project_rollup_exact(lines))).select(
         "report_date", "project_id", "cost", "rank"
     )
@@ -412,9 +451,12 @@ PROJECT_RANKING_SQL = _history(COMPARISON_SQL, LINES_SQL) + """SELECT report_dat
 FROM lines GROUP BY report_date, project_id"""
 
 
-def project_sku_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def project_sku_ranking_job(
+    spark: SparkSession, tables_dir: str,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """Per report day and project, the report lines ranked by cost."""
-    lines, _ = _history_lines(spark, tables_dir)
+    lines, _ = _history_lines(spark, tables_dir, first_run, last_run)
     return compare.to_output(ranking.project_sku_ranking(lines)).select(
         "report_date", "project_id", "sku", "sku_label", "cost", "delta_pct", "rank"
     )
@@ -426,9 +468,12 @@ PROJECT_SKU_RANKING_SQL = _history(COMPARISON_SQL, LINES_SQL) + """SELECT report
 FROM lines"""
 
 
-def top_n_with_total_job(spark: SparkSession, tables_dir: str, n: int = 30) -> DataFrame:
+def top_n_with_total_job(
+    spark: SparkSession, tables_dir: str, n: int = 30,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """Per report day, the 30 costliest SKU labels plus the OVERALL row."""
-    lines, days = _history_lines(spark, tables_dir)
+    lines, days = _history_lines(spark, tables_dir, first_run, last_run)
     ranked = ranking.sku_ranking(rollup.sku_rollup_exact(lines))
     return compare.to_output(ranking.top_n_with_total(ranked, rollup.overall_total_exact(lines, days), n))
 
@@ -447,9 +492,12 @@ UNION ALL
 SELECT report_date, NULL, 'OVERALL', CAST(cost AS DOUBLE), {_total_delta('cost', 'baseline_cost')} FROM tot"""
 
 
-def top_n_per_project_job(spark: SparkSession, tables_dir: str, n: int = 30) -> DataFrame:
+def top_n_per_project_job(
+    spark: SparkSession, tables_dir: str, n: int = 30,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """Per report day and project, the 30 costliest lines plus a TOTAL row."""
-    lines, _ = _history_lines(spark, tables_dir)
+    lines, _ = _history_lines(spark, tables_dir, first_run, last_run)
     return compare.to_output(
         ranking.top_n_per_project(ranking.project_sku_ranking(lines), rollup.project_rollup_exact(lines), n)
     )
@@ -464,9 +512,12 @@ SELECT report_date, project_id, NULL, 'TOTAL', CAST(sum(cost) AS DOUBLE),
 FROM lines GROUP BY report_date, project_id"""
 
 
-def biggest_line_changes_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def biggest_line_changes_job(
+    spark: SparkSession, tables_dir: str, k: int = 10,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """Per report day, the ten report lines whose cost moved most from the baseline day."""
-    lines, _ = _history_lines(spark, tables_dir)
+    lines, _ = _history_lines(spark, tables_dir, first_run, last_run)
     return compare.to_output(ranking.biggest_line_changes(lines, k), ("cost", "baseline_cost", "change"))
 
 
@@ -511,9 +562,12 @@ SKU_LABEL_SQL = """SELECT DISTINCT sku.description AS sku, coalesce(substring(sk
 FROM billing_export"""
 
 
-def report_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_labels_job(
+    spark: SparkSession, tables_dir: str,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """Date caption and reply heading of every reported project and day."""
-    lines, _ = _history_lines(spark, tables_dir)
+    lines, _ = _history_lines(spark, tables_dir, first_run, last_run)
     projects = lines.select("report_date", "project_id").distinct()
     return projects.select(
         "report_date",
@@ -528,9 +582,12 @@ REPORT_LABELS_SQL = _history(COMPARISON_SQL, LINES_SQL) + """SELECT DISTINCT rep
 FROM lines"""
 
 
-def column_widths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def column_widths_job(
+    spark: SparkSession, tables_dir: str,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """Per report day, the SKU table's column widths over all its rows."""
-    lines, days = _history_lines(spark, tables_dir)
+    lines, days = _history_lines(spark, tables_dir, first_run, last_run)
     return render.column_widths(lines, days)
 
 
@@ -544,9 +601,12 @@ COLUMN_WIDTHS_SQL = _history(COMPARISON_SQL, LINES_SQL, DAYS_SQL, f"""bysku AS (
 FROM days d LEFT JOIN bysku b ON d.report_date = b.report_date GROUP BY d.report_date"""
 
 
-def text_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def text_table_job(
+    spark: SparkSession, tables_dir: str,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """The generic layout applied to the biggest line changes of each day: a four-column table, no footer."""
-    lines, days = _history_lines(spark, tables_dir)
+    lines, days = _history_lines(spark, tables_dir, first_run, last_run)
     changes = ranking.biggest_line_changes(lines, 10).select(
         "report_date",
         "rank",
@@ -561,79 +621,101 @@ def text_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def project_detail_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def project_detail_rows_job(
+    spark: SparkSession, tables_dir: str,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """Per report day and project, all printed detail rows in order."""
-    lines, _ = _history_lines(spark, tables_dir)
+    lines, _ = _history_lines(spark, tables_dir, first_run, last_run)
     return render.project_detail_rows(lines)
 
 
-def sku_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sku_table_job(
+    spark: SparkSession, tables_dir: str,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """Per report day, the summary SKU table text."""
-    lines, days = _history_lines(spark, tables_dir)
+    lines, days = _history_lines(spark, tables_dir, first_run, last_run)
     return render.sku_table(lines, days)
 
 
-def project_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def project_table_job(
+    spark: SparkSession, tables_dir: str,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """Per report day, the project totals table text."""
-    lines, days = _history_lines(spark, tables_dir)
+    lines, days = _history_lines(spark, tables_dir, first_run, last_run)
     return render.project_table(lines, days)
 
 
-def project_detail_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def project_detail_tables_job(
+    spark: SparkSession, tables_dir: str,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """Per report day and project, the detail table text of its reply."""
-    lines, _ = _history_lines(spark, tables_dir)
+    lines, _ = _history_lines(spark, tables_dir, first_run, last_run)
     return render.project_detail_tables(lines)
 
 
 # ------------------------------------------------------------- messages
 
 
-def summary_message_job(spark: SparkSession, tables_dir: str, project_breakdown: bool = True) -> DataFrame:
+def summary_message_job(
+    spark: SparkSession, tables_dir: str, project_breakdown: bool = False,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """Per report day, the summary message's blocks as JSON."""
-    lines, days = _history_lines(spark, tables_dir)
+    lines, days = _history_lines(spark, tables_dir, first_run, last_run)
     return messages.blocks_json(messages.summary_message(lines, days, project_breakdown))
 
 
-def thread_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def thread_messages_job(
+    spark: SparkSession, tables_dir: str,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """Per report day, one reply per reported project, costliest first."""
-    lines, _ = _history_lines(spark, tables_dir)
+    lines, _ = _history_lines(spark, tables_dir, first_run, last_run)
     return messages.blocks_json(messages.thread_messages(lines))
 
 
 def message_envelope_job(
     spark: SparkSession, tables_dir: str, channel: str = DEFAULT_CHANNEL, fallback_text: str = DEFAULT_FALLBACK_TEXT,
-    project_breakdown: bool = True,
+    project_breakdown: bool = False,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
 ) -> DataFrame:
     """Every summary and reply of every report day wrapped into its chat payload."""
-    lines, days = _history_lines(spark, tables_dir)
+    lines, days = _history_lines(spark, tables_dir, first_run, last_run)
     return messages.report_messages(lines, days, channel, fallback_text, project_breakdown, thread_details=True)
 
 
 def daily_cost_report_job(
     spark: SparkSession, tables_dir: str, run_date: dt.date | None = None, channel: str = DEFAULT_CHANNEL,
-    project_breakdown: bool = True, thread_details: bool = True, work_dir: str | None = None,
+    project_breakdown: bool = False, thread_details: bool = False, work_dir: str | None = None,
+    fallback_text: str = DEFAULT_FALLBACK_TEXT,
 ) -> DataFrame:
     """The whole report of one run date, written to the outbox and read back from it."""
     it = items(spark, tables_dir)
     run_date = run_date or latest_run_date(it)
     lines, days = _lines_and_days(it, run_date, run_date)
     box = work_folder(spark, "outbox", work_dir)
-    outbox.write_outbox(messages.report_messages(lines, days, channel, DEFAULT_FALLBACK_TEXT, project_breakdown, thread_details), box)
+    outbox.write_outbox(messages.report_messages(lines, days, channel, fallback_text, project_breakdown, thread_details), box)
     return outbox.read_outbox(spark, box).where(F.col("report_date") == F.lit(_report_day(run_date))).select(
         "report_date", "seq", "parent_seq", "channel", "payload"
     )
 
 
 def cost_report_backfill_job(
-    spark: SparkSession, tables_dir: str, channel: str = DEFAULT_CHANNEL, project_breakdown: bool = True,
+    spark: SparkSession, tables_dir: str, channel: str = DEFAULT_CHANNEL, project_breakdown: bool = False,
     thread_details: bool = True, work_dir: str | None = None,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
 ) -> DataFrame:
     """The report of every run date covering the table, in one job, written day by day to the outbox."""
-    lines, days = _history_lines(spark, tables_dir)
+    lines, days = _history_lines(spark, tables_dir, first_run, last_run)
     msgs = messages.report_messages(lines, days, channel, DEFAULT_FALLBACK_TEXT, project_breakdown, thread_details)
     box = work_folder(spark, "backfill", work_dir)
     outbox.write_outbox(msgs, box)
-    return outbox.read_outbox(spark, box).select("report_date", "seq", "parent_seq", "channel", "payload")
+    written = outbox.read_outbox(spark, box).join(days, "report_date", "left_semi")
+    return written.select("report_date", "seq", "parent_seq", "channel", "payload")
 
 
 REQUEST_OUTBOX_SCHEMA = (
@@ -652,18 +734,20 @@ def report_requests_run_job(spark: SparkSession, tables_dir: str, work_dir: str
     msgs = messages.request_messages(reqs, items(spark, tables_dir), DEFAULT_FALLBACK_TEXT, LAG)
     box = work_folder(spark, "requests", work_dir)
     outbox.write_outbox(msgs, box, partition_by=("report_date", "channel"))
-    return spark.read.schema(REQUEST_OUTBOX_SCHEMA).parquet(box).select(
+    written = spark.read.schema(REQUEST_OUTBOX_SCHEMA).parquet(box).join(reqs.select("request_id"), "request_id", "left_semi")
+    return written.select(
         "request_id", "report_date", "seq", "parent_seq", "channel", "payload"
     )
 
 
 def posted_report_messages_job(
-    spark: SparkSession, tables_dir: str, channel: str = DEFAULT_CHANNEL, project_breakdown: bool = True,
+    spark: SparkSession, tables_dir: str, channel: str = DEFAULT_CHANNEL, project_breakdown: bool = False,
     thread_details: bool = True,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
 ) -> DataFrame:
     """The messages every scheduled run over the table's span would have posted at the time."""
     it = items(spark, tables_dir, keep=("export_time",))
-    first_run, last_run = run_range(it)
+    first_run, last_run = run_range(it, first_run, last_run)
     return messages.posted_report_messages(
         it, first_run, last_run, channel, DEFAULT_FALLBACK_TEXT, project_breakdown, thread_details, LAG
     )
@@ -687,10 +771,13 @@ FROM l WHERE usage_date IS NOT NULL GROUP BY usage_date, project_id, sku"""
 # ------------------------------------------------------------- audits
 
 
-def baseline_only_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def baseline_only_pairs_job(
+    spark: SparkSession, tables_dir: str,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """Per report day, pairs billed only on the baseline day."""
     it = items(spark, tables_dir)
-    first_run, last_run = run_range(it)
+    first_run, last_run = run_range(it, first_run, last_run)
     return audit.baseline_only_pairs(it, first_run, last_run, LAG)
 
 
@@ -702,10 +789,13 @@ WHERE b.usage_date + 1 BETWEEN (SELECT first_day FROM bounds) AND (SELECT last_d
                   AND a.project_id IS NOT DISTINCT FROM b.project_id AND a.sku IS NOT DISTINCT FROM b.sku)"""
 
 
-def zero_net_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def zero_net_pairs_job(
+    spark: SparkSession, tables_dir: str,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """Per report day, comparison lines dropped because their cost nets to zero or is missing."""
     it = items(spark, tables_dir)
-    first_run, last_run = run_range(it)
+    first_run, last_run = run_range(it, first_run, last_run)
     return audit.zero_net_pairs(it, first_run, last_run, LAG)
 
 
@@ -717,10 +807,13 @@ FROM cmp c JOIN cnt n ON n.usage_date = c.report_date AND n.project_id IS NOT DI
 WHERE c.cost IS NULL OR c.cost = 0"""
 
 
-def null_project_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def null_project_spend_job(
+    spark: SparkSession, tables_dir: str,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """Per report day, spend without a project and its unmatched previous-day counterpart."""
     it = items(spark, tables_dir)
-    first, last = report_range(it)
+    first, last = report_range(it, first_run, last_run)
     return audit.null_project_spend(it, first, last)
 
 
@@ -733,10 +826,13 @@ NULL_PROJECT_SPEND_SQL = _history("""d AS (
 FROM d a LEFT JOIN d b ON b.usage_date = a.usage_date - 1"""
 
 
-def overall_spend_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def overall_spend_change_job(
+    spark: SparkSession, tables_dir: str,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """Per report day, the true change in spend beside the overall change the report prints."""
     it = items(spark, tables_dir)
-    first_run, last_run = run_range(it)
+    first_run, last_run = run_range(it, first_run, last_run)
     return audit.overall_spend_change(it, first_run, last_run, LAG)
 
 
@@ -751,10 +847,13 @@ FROM days d LEFT JOIN sp a ON a.usage_date = d.report_date LEFT JOIN sp b ON b.u
   LEFT JOIN tot t ON t.report_date = d.report_date"""
 
 
-def cost_type_spend_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cost_type_spend_change_job(
+    spark: SparkSession, tables_dir: str,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """Per report day and cost type, spend beside the baseline day and its part of the day's change."""
     it = items(spark, tables_dir, keep=("cost_type",))
-    first_run, last_run = run_range(it)
+    first_run, last_run = run_range(it, first_run, last_run)
     return audit.cost_type_spend_change(it, first_run, last_run, LAG)
 
 
@@ -861,10 +960,13 @@ BILLING_QUALITY_REPORT_SQL = _with(DISTINCT_ROWS_SQL) + """SELECT usage_date,
 FROM r WHERE usage_date IS NOT NULL GROUP BY usage_date"""
 
 
-def restatement_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def restatement_audit_job(
+    spark: SparkSession, tables_dir: str,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """Per report day and project, cost as the scheduled run saw it against the table as it stands."""
     it = items(spark, tables_dir, keep=("export_time",))
-    first, last = report_range(it)
+    first, last = report_range(it, first_run, last_run)
     return audit.restatement_audit(it, first, last, LAG)
 
 
@@ -879,10 +981,13 @@ FROM items WHERE usage_date IS NOT NULL GROUP BY usage_date, project_id"""
 # ------------------------------------------------------------- as of run
 
 
-def report_as_of_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_as_of_run_job(
+    spark: SparkSession, tables_dir: str,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """The comparison each scheduled run over the table's span would have seen."""
     it = items(spark, tables_dir, keep=("export_time",))
-    first_run, last_run = run_range(it)
+    first_run, last_run = run_range(it, first_run, last_run)
     return compare.report_as_of_run(it, first_run, last_run, LAG)
 
 
@@ -899,10 +1004,13 @@ SELECT a.report_date, a.project_id, a.sku, CAST(a.cost AS DOUBLE) AS cost, CAST(
 FROM cur a LEFT JOIN base b ON a.report_date = b.report_date AND a.project_id = b.project_id AND a.sku = b.sku"""
 
 
-def daily_run_replay_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def daily_run_replay_job(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """Replay the scheduled run day after day over the table's span; returns the history table."""
     it = items(spark, tables_dir, keep=("export_time",))
-    first_run, last_run = run_range(it)
+    first_run, last_run = run_range(it, first_run, last_run)
     return replay.daily_run_replay(spark, it, first_run, last_run, work_folder(spark, "replay", work_dir), lag_days=LAG)
 
 
@@ -940,26 +1048,10 @@ def streaming_comparison_job(spark: SparkSession, tables_dir: str, work_dir: str
     )
 
 
-def export_batches(billing_df: DataFrame, every_days: int = 30) -> list[DataFrame]:
-    """The export split into consecutive windows of export time, as it landed."""
-    bounds = billing_df.agg(F.min("export_time").alias("lo"), F.max("export_time").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return []
-    lo, hi = bounds["lo"], bounds["hi"]
-    step = dt.timedelta(days=every_days)
-    batches, start = [], lo
-    while start <= hi:
-        end = start + step
-        batches.append(billing_df.where((F.col("export_time") >= F.lit(start)) & (F.col("export_time") < F.lit(end))))
-        start = end
-    nulls = billing_df.where(F.col("export_time").isNull())
-    return batches + [nulls]
-
-
 def comparison_history_merge_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """A stored comparison history merged batch by batch as the export landed (30-day export windows)."""
+    """A stored comparison history, brought up to date with the export as landed so far."""
     root = work_folder(spark, "history-merge", work_dir)
-    return stream_comparison.comparison_history_merge(spark, export_batches(billing(spark, tables_dir)), root)
+    return stream_comparison.comparison_history_merge(spark, billing(spark, tables_dir), root)
 
 
 def streaming_message_outbox_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -994,10 +1086,13 @@ def sampled_daily_total_job(spark: SparkSession, tables_dir: str, fraction: floa
     return approx.sampled_daily_total(items(spark, tables_dir), fraction)
 
 
-def cost_anomaly_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cost_anomaly_model_job(
+    spark: SparkSession, tables_dir: str,
+    first_run: dt.date | None = None, last_run: dt.date | None = None,
+) -> DataFrame:
     """Report lines of every day scored against the pair's usual daily cost and noise."""
     it = items(spark, tables_dir)
-    first, last = report_range(it)
+    first, last = report_range(it, first_run, last_run)
     return models.cost_anomaly_model(it, first, last)
 
 

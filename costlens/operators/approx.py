@@ -18,13 +18,14 @@ def approx_distinct_skus_per_project(items: DataFrame, lg_config_k: int = 12) ->
 
     Uses an HLL sketch (``hll_sketch_agg``). With ``lg_config_k`` 12 the relative
     standard error is about 1.6%, and the sketch counts small sets exactly
-    because it keeps individual hashed entries until it grows past them.
+    because it keeps individual hashed entries until it grows past them. A
+    character is put before each text, as sketches skip empty strings.
     """
     return (
         items.withColumn("usage_date", usage_date("usage_start_time"))
         .where(F.col("usage_date").isNotNull())
         .groupBy("usage_date", "project_id")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("sku", lg_config_k)).cast("long").alias("skus_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "sku"), lg_config_k)).cast("long").alias("skus_estimate"))
     )
 
 

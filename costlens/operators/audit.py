@@ -117,11 +117,13 @@ def repeated_row_impact(billing: DataFrame) -> DataFrame:
         money("cost").alias("cost"),
         "_copies",
     )
+    # A narrow decimal: a product with a bigint would lose decimals of the cost.
+    copies = F.col("_copies").cast("decimal(9,0)")
     extra = F.col("_copies") - 1
     per_group = counted.groupBy("usage_date", "project_id").agg(
         F.sum(extra).alias("extra_rows"),
-        F.sum(F.when(extra > 0, F.col("cost") * extra)).alias("extra_cost"),
-        F.sum(F.col("cost") * F.col("_copies")).alias("cost_as_given"),
+        F.sum(F.when(extra > 0, F.col("cost") * (copies - 1).cast("decimal(9,0)"))).alias("extra_cost"),
+        F.sum(F.col("cost") * copies).alias("cost_as_given"),
         F.sum("cost").alias("cost_distinct"),
     )
     return per_group.where(F.col("extra_rows") > 0).select(

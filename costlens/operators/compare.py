@@ -92,8 +92,8 @@ def net_daily_cost(billing: DataFrame) -> DataFrame:
 
     credit = F.aggregate(
         F.coalesce(F.col("credits"), F.array()),
-        F.lit(0).cast("decimal(38,9)"),
-        lambda acc, c: (acc + F.coalesce(c["amount"].cast("decimal(28,9)"), F.lit(0))).cast("decimal(38,9)"),
+        F.lit(0).cast("decimal(38,15)"),
+        lambda acc, c: (acc + F.coalesce(c["amount"].cast("decimal(28,15)"), F.lit(0))).cast("decimal(38,15)"),
     )
     lines = billing.select(
         usage_date(utc_instant(billing, "usage_start_time")).alias("usage_date"),

@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from costlens.functions.columns import as_double, baseline_or_zero, money, null_safe_on, rollup_delta_pct
+from costlens.config import MONEY_SUM_TYPE
+from costlens.functions.columns import as_double, baseline_or_zero, null_safe_on, rollup_delta_pct
 
 
 def day_spine(spark: SparkSession, first_day: dt.date, last_day: dt.date, name: str = "report_date") -> DataFrame:
@@ -37,7 +38,7 @@ def _first_line_key() -> F.Column:
         F.struct(
             F.col("project_id").isNotNull().alias("p_set"),
             F.col("project_id").alias("p"),
-            (-money("cost")).alias("neg_cost"),
+            (-F.col("cost").cast(MONEY_SUM_TYPE)).alias("neg_cost"),
             F.col("sku").isNotNull().alias("s_set"),
             F.col("sku").alias("s"),
         )
@@ -46,8 +47,8 @@ def _first_line_key() -> F.Column:
 
 def _totals() -> list[F.Column]:
     return [
-        F.sum(money("cost")).alias("cost"),
-        F.sum(baseline_or_zero(money("baseline_cost"))).alias("baseline_cost"),
+        F.sum(F.col("cost").cast(MONEY_SUM_TYPE)).alias("cost"),
+        F.sum(baseline_or_zero(F.col("baseline_cost").cast(MONEY_SUM_TYPE))).alias("baseline_cost"),
     ]
 
 

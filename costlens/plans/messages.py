@@ -217,7 +217,7 @@ def request_messages(
         requests.select(
             "request_id",
             "run_date",
-            F.trim(F.col("channel_id")).alias("channel"),
+            F.regexp_replace("channel_id", r"^[\s\p{Z}]+|[\s\p{Z}]+$", "").alias("channel"),
             F.coalesce(F.col("project_breakdown"), F.lit(False)).alias("project_breakdown"),
             F.coalesce(F.col("thread_details"), F.lit(False)).alias("thread_details"),
             "requested_at",

@@ -25,8 +25,8 @@ HISTORY_SCHEMA = T.StructType(
     [
         T.StructField("project_id", T.StringType()),
         T.StructField("sku", T.StringType()),
-        T.StructField("cost", T.DecimalType(38, 9)),
-        T.StructField("baseline_cost", T.DecimalType(38, 9)),
+        T.StructField("cost", T.DecimalType(38, 15)),
+        T.StructField("baseline_cost", T.DecimalType(38, 15)),
         T.StructField("delta_pct", T.LongType()),
         T.StructField("report_date", T.DateType()),
     ]

@@ -14,26 +14,25 @@ match reports computed from the full table.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from costlens.config import DEFAULT_FALLBACK_TEXT
-from costlens.functions.columns import line_delta_pct
-from costlens.operators.compare import report_lines_exact, to_output
+from costlens.functions.columns import line_delta_pct, usage_date
+from costlens.operators.compare import comparison_exact, report_lines_exact, to_output
 from costlens.sources.billing import nested_projection
 from costlens.sources.outbox import write_outbox
-from costlens.sources.tables import read_parquet_or_empty
+from costlens.sources.tables import materialize, read_parquet_or_empty
 from costlens.streaming.daily import billing_stream, merge_into_daily, read_daily_cost, run_until_caught_up
 
 COMPARISON_SCHEMA = T.StructType(
     [
         T.StructField("project_id", T.StringType()),
         T.StructField("sku", T.StringType()),
-        T.StructField("cost", T.DecimalType(38, 9)),
-        T.StructField("baseline_cost", T.DecimalType(38, 9)),
+        T.StructField("cost", T.DecimalType(38, 15)),
+        T.StructField("baseline_cost", T.DecimalType(38, 15)),
         T.StructField("delta_pct", T.LongType()),
         T.StructField("report_date", T.DateType()),
     ]
@@ -41,9 +40,9 @@ COMPARISON_SCHEMA = T.StructType(
 
 
 def store_paths(root: str) -> tuple[str, str, str]:
-    """Daily table, comparison table and merged-batch log under one root folder."""
+    """Daily table, comparison table and the usage days' states under one root folder."""
     root = root.rstrip("/")
-    return f"{root}/daily", f"{root}/comparison", f"{root}/merged_batches"
+    return f"{root}/daily", f"{root}/comparison", f"{root}/day_states"
 
 
 def comparison_of_days(daily: DataFrame, report_days: DataFrame) -> DataFrame:
@@ -112,27 +111,46 @@ def streaming_comparison(
     return read_comparison(spark, store_paths(root)[1])
 
 
-def _merged_batches(spark: SparkSession, log_path: str) -> set[int]:
-    # The log holds one small row per merged batch.
-    return {r["batch_id"] for r in read_parquet_or_empty(spark, log_path, "batch_id bigint").collect()}
+DAY_STATE_DDL = "rows bigint, content decimal(38,0), usage_date date"
 
 
-def comparison_history_merge(spark: SparkSession, batches: Sequence[DataFrame], root: str) -> DataFrame:
-    """Merge batches of newly landed billing rows into the stored comparison, in order.
+def day_states(items: DataFrame) -> DataFrame:
+    """Per usage day, its number of rows and the sum of their hashes: equal only if the day's rows are."""
+    content = F.sum(F.xxhash64("project_id", "sku", "cost").cast("decimal(38,0)"))
+    days = items.withColumn("usage_date", usage_date("usage_start_time")).where("usage_date is not null")
+    return days.groupBy("usage_date").agg(F.count("*").alias("rows"), content.alias("content"))
 
-    ``batches[i]`` is batch ``i`` of raw billing rows. A batch recorded in the
-    merge log is skipped, so a restart resumes after the last merged batch; a
-    batch merged again under its id rewrites the same partitions. Returns the
-    stored comparison.
+
+def comparison_history_merge(spark: SparkSession, billing: DataFrame, root: str) -> DataFrame:
+    """Bring the stored comparison up to date with ``billing``, the raw export as landed so far; returns it.
+
+    Every usage day's state is kept beside the comparison. Days whose state
+    differs from the stored one, and the days after them, are recomputed from the
+    export and replaced. So the result always equals a full recompute, however
+    the export grew; rows landed twice or out of order do no harm. States are
+    written last: a merge that stopped half way is done again.
     """
-    _, comparison_path, log_path = store_paths(root)
-    done = _merged_batches(spark, log_path)
-    for batch_id, raw in enumerate(batches):
-        if batch_id in done:
-            continue
-        merge_batch(spark, nested_projection(raw), batch_id, root)
-        spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(log_path)
-    return read_comparison(spark, comparison_path)
+    _, comparison_path, states_path = store_paths(root)
+    items = nested_projection(billing)
+    now = materialize(day_states(items), required=True)
+    seen = read_parquet_or_empty(spark, states_path, DAY_STATE_DDL)
+    known = seen.select("usage_date", F.col("rows").alias("old_rows"), F.col("content").alias("old_content"))
+    same = (F.col("rows") == F.col("old_rows")) & F.col("content").eqNullSafe(F.col("old_content"))
+    differing = now.join(known, "usage_date", "full").where(~F.coalesce(same, F.lit(False)))
+    # At most one date for each calendar day of the export.
+    changed = {r["usage_date"] for r in differing.select("usage_date").collect()}
+    if changed:
+        affected = sorted(changed | {day + dt.timedelta(days=1) for day in changed})
+        days = spark.createDataFrame([(day,) for day in affected], "report_date date")
+        fresh = comparison_exact(items, affected[0], affected[-1], report_days=days)
+        _replace_days(fresh.select(*COMPARISON_SCHEMA.names), comparison_path, "report_date")
+        _replace_days(now.where(F.col("usage_date").isin(sorted(changed))), states_path, "usage_date")
+    present = now.select(F.col("usage_date").alias("report_date"))
+    return read_comparison(spark, comparison_path).join(F.broadcast(present), "report_date", "left_semi")
+
+
+def _replace_days(rows: DataFrame, path: str, day: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path)
 
 
 def streaming_message_outbox(

@@ -6,8 +6,10 @@ every (day, project, SKU) would grow without bound. The stream therefore keeps
 no aggregation state. The daily table itself is the state: one partition per
 usage day, one row per (day, project, SKU), each row carrying the id of the last
 micro-batch merged into its day. A micro-batch sums its own rows per day, adds
-them to the stored rows of just the days it touched, and replaces those day
-partitions. A replayed micro-batch (same id and rows, as Spark guarantees after
+them to the stored rows of just the days it touched, and writes those days anew.
+A day has two slots, and its new sums go to the one that does not hold the
+latest, as one file. So a write that breaks off leaves the latest sums in place,
+and the table never holds more than two versions of a day. A replayed micro-batch (same id and rows, as Spark guarantees after
 a restart) finds its id already recorded on a day and leaves that day alone, so
 nothing is counted twice, even if the earlier attempt stopped half way.
 """
@@ -30,9 +32,10 @@ DAILY_SCHEMA = T.StructType(
     [
         T.StructField("project_id", T.StringType()),
         T.StructField("sku", T.StringType()),
-        T.StructField("cost", T.DecimalType(38, 9)),
+        T.StructField("cost", T.DecimalType(38, 15)),
         T.StructField("through_batch", T.LongType()),
         T.StructField("usage_date", T.DateType()),
+        T.StructField("slot", T.IntegerType()),
     ]
 )
 
@@ -100,8 +103,8 @@ def merge_into_daily(items: DataFrame, batch_id: int, table_path: str) -> list:
         return []
     stored = read_daily(spark, table_path).where(F.col("usage_date").isin(touched))
     # Days where this batch is already recorded were merged by an earlier attempt.
-    done = {r["usage_date"] for r in stored.where(F.col("through_batch") >= batch_id).select("usage_date").distinct().collect()}
-    pending = [d for d in touched if d not in done]
+    versions = {r["usage_date"]: r for r in stored.groupBy("usage_date").agg(F.max("through_batch").alias("batch"), F.max("slot").alias("slot")).collect()}
+    pending = [d for d in touched if d not in versions or versions[d]["batch"] < batch_id]
     if pending:
         merged = (
             stored.where(F.col("usage_date").isin(pending))
@@ -111,19 +114,25 @@ def merge_into_daily(items: DataFrame, batch_id: int, table_path: str) -> list:
             .agg(F.sum("cost").alias("cost"))
             .withColumn("through_batch", F.lit(batch_id).cast("long"))
         )
+        free = [(d, 1 - versions[d]["slot"] if d in versions else 0) for d in pending]
+        slots = F.broadcast(spark.createDataFrame(free, "usage_date date, slot int"))
         (
-            materialize(merged, required=True)
-            .select("project_id", "sku", "cost", "through_batch", "usage_date")
+            merged.join(slots, "usage_date")
+            .select(*DAILY_SCHEMA.names)
+            .repartition("usage_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("usage_date")
+            .partitionBy("usage_date", "slot")
             .parquet(table_path)
         )
     return touched
 
 
 def read_daily(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_parquet_or_empty(spark, table_path, DAILY_SCHEMA)
+    """The latest version of each day."""
+    table = read_parquet_or_empty(spark, table_path, DAILY_SCHEMA)
+    latest = table.groupBy("usage_date").agg(F.max("through_batch").alias("through_batch"))
+    return table.join(F.broadcast(latest), ["usage_date", "through_batch"]).select(*DAILY_SCHEMA.names)
 
 
 def read_daily_cost(spark: SparkSession, table_path: str, exact: bool = False) -> DataFrame:
@@ -193,7 +202,7 @@ def late_row_monitor(
 
     run_until_caught_up(counts, batch, checkpoint, output_mode="complete")
     monitor_schema = (
-        "rows_total bigint, late_rows bigint, late_cost decimal(38,9), max_delay_hours bigint, usage_date date"
+        "rows_total bigint, late_rows bigint, late_cost decimal(38,15), max_delay_hours bigint, usage_date date"
     )
     return spark.read.schema(monitor_schema).parquet(table_path).select(
         "usage_date",

@@ -98,12 +98,12 @@ def test_late_row_monitor_counts_rows_after_the_run(spark, data_dir, export_slic
         assert g.late_cost == pytest.approx(cost, abs=1e-6)
 
 
-def test_history_merge_skips_merged_batches_and_matches_recompute(spark, data_dir, scratch):
+def test_history_merge_of_a_grown_export_matches_recompute(spark, data_dir, scratch):
     raw = jobs.billing(spark, os.path.join(data_dir, "sf0.001"))
-    batches = jobs.export_batches(raw, every_days=20)
     root = f"{scratch}/merge"
-    comparison_history_merge(spark, batches[:2], root)
-    got = comparison_history_merge(spark, batches, root)
+    comparison_history_merge(spark, raw.where("export_time < timestamp'2026-07-15 00:00:00'"), root)
+    got = comparison_history_merge(spark, raw, root)
+    assert rows(comparison_history_merge(spark, raw, root)) == rows(got)
     items = jobs.items(spark, os.path.join(data_dir, "sf0.001"))
     first, last = jobs.report_range(items)
     assert rows(got) == rows(report_series(items, first, last))
