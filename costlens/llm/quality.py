@@ -20,10 +20,11 @@ SYMBOLS = "#*$%&|<>"
 
 Rule = Callable[[Mapping[str, Column]], Column]
 
-#: Whether a text's measures break a rule. Shares are per word or per line.
+#: Whether a text's measures break a rule. Shares are per word or per line. Any rule may
+#: come first and meet a text without words, so none divides.
 RULES: dict[str, Rule] = {
     "few_words": lambda m: m["n_words"] < 50,
-    "short_or_long_words": lambda m: ~(m["word_chars"] / m["n_words"]).between(2, 15),
+    "short_or_long_words": lambda m: ~m["word_chars"].between(2 * m["n_words"], 15 * m["n_words"]),
     "symbols": lambda m: m["n_symbols"] > 0.1 * m["n_words"],
     "repeated_lines": lambda m: m["n_dup_lines"] > 0.5 * m["n_lines"],
     "repeated_windows": lambda m: 100 * m["n_repeat_words"] > 50 * m["n_words"],

@@ -3,7 +3,10 @@
 import re
 from collections import Counter
 
-from costlens.llm.quality import RULES, keep_good_documents, quality_report, rule_order
+import pytest
+from pyspark.sql import functions as F
+
+from costlens.llm.quality import RULES, keep_good_documents, quality_report, rule_order, text_measures
 
 GOOD = " ".join(f"word{n}" for n in range(80))
 # Made-up texts: junk, repeats and odd white space.
@@ -58,3 +61,10 @@ def test_rules_that_reject_come_before_those_that_do_not(spark):
     order = rule_order(sample)
     assert sorted(order) == sorted(RULES)
     assert order.index("few_words") < order.index("symbols")
+
+
+@pytest.mark.parametrize("name", RULES)
+def test_each_rule_can_meet_a_text_without_words_first(spark, name):
+    docs = spark.createDataFrame([(None,), ("",), (" \n",)], "text string")
+    broken = docs.select(RULES[name](text_measures(F.col("text"))).alias("broken")).collect()
+    assert [r["broken"] for r in broken] == [name == "few_words"] * 3
