@@ -131,7 +131,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 10_000) ->
         "doc_id", "toxic", features[False]("text").alias("own"), features[True]("text").alias("swapped")
     )
     data = rows.toPandas().sort_values(["doc_id", "toxic"])
-    return train(map(np.asarray, data["own"]), map(np.asarray, data["swapped"]), data["toxic"])
+    own, swapped = ([np.asarray(f, np.int32) for f in data[name]] for name in ("own", "swapped"))  # empty ones lost their type
+    return train(own, swapped, data["toxic"])
 
 
 def toxicity(text: Column, model: Classifier) -> Column:

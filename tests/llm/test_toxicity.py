@@ -27,7 +27,10 @@ def made_up(n, seed):
 def test_held_out_texts_are_told_apart(spark):
     rows = made_up(900, 1)
     docs = spark.createDataFrame([(d, t, "x") for d, t, _ in rows], "doc_id long, text string, toxic string")
-    labels = spark.createDataFrame([(d, y) for d, _, y in rows if d < 600] + [(5, None), (None, 1)], "doc_id long, toxic int")
+    empty = spark.createDataFrame([(900, None, "x"), (901, "", "x"), (902, "123 !", "x")], docs.schema)
+    docs = docs.union(empty)
+    labels = [(d, y) for d, _, y in rows if d < 600] + [(5, None), (None, 1), (900, 0), (901, 1), (902, 0)]
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
     model = fit_toxicity(docs, labels)
     scores = {r["doc_id"]: r["s"] for r in docs.select("doc_id", toxicity(docs["text"], model).alias("s")).collect()}
     right = [(scores[d] >= 0.5) == bool(y) for d, _, y in rows if d >= 600]
