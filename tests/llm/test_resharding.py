@@ -4,7 +4,6 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from costlens.llm.resharding import cheapest_transfers, reshard, stored_bytes, with_file_shard
