@@ -38,17 +38,22 @@ def plain_words(text: Column) -> Column:
 def template_words(words: Column) -> Column:
     """A number for each word: 0 for all numbers, 1 for all names, 2 for all units, else the word's hash.
 
-    Words with a capital count as names, so the first word of a sentence does too.
+    Words with a capital and a small letter count as names, so the first word of
+    a sentence does too. A word all in capitals counts as the same word in small
+    letters, since whole passages may be written that way.
     """
 
+    def plain(word: Column) -> Column:
+        return F.when(word.isin(UNITS), F.lit(2).cast("long")).otherwise(F.xxhash64(word))
+
     def kind(word: Column) -> Column:
         first = F.ascii(word)
         capital = F.lit(False)
         for low, high in CAPITALS:
             capital = capital | first.between(low, high)
-        own = F.when(word.isin(UNITS), F.lit(2).cast("long")).otherwise(F.xxhash64(word))
         lower = first.between(ord("a"), ord("z"))
-        return F.when(lower, own).when(first.between(ord("0"), ord("9")), F.lit(0)).when(capital, F.lit(1)).otherwise(own)
+        name = capital & (word != F.upper(word))
+        return F.when(lower, plain(word)).when(first.between(ord("0"), ord("9")), F.lit(0)).when(name, F.lit(1)).otherwise(plain(F.lower(word)))
 
     return F.transform(words, kind)
 
@@ -81,6 +86,17 @@ def windows_with_values(table: DataFrame, key: str, values: str) -> DataFrame:
     return split.select(key, F.inline(window))
 
 
+def _in_both_cases(benchmark: DataFrame) -> DataFrame:
+    """Each item as it is and in small letters, told apart in the key ``item``.
+
+    The second form is met by text without names to go by: all in small or all
+    in capital letters.
+    """
+    known = benchmark.where("item_id is not null")
+    forms = F.array(F.struct(F.lit(False).alias("small"), F.col("text")), F.struct(F.lit(True).alias("small"), F.lower("text").alias("text")))
+    return known.select("item_id", F.inline(forms)).select(F.struct("item_id", "small").alias("item"), "text")
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8) -> DataFrame:
     """Pairs of a document and a benchmark item it holds.
 
@@ -89,28 +105,30 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8
     at least ``least_share``. Items shorter than a window hold no passage to
     look for and are never found; null texts are empty. Repeated rows count once.
     """
-    items = written(windows_with_values(benchmark.where("item_id is not null"), "item_id", "item_values").distinct(), "items")
-    sizes = written(items.groupBy("item_id").agg(F.countDistinct("window").alias("item_windows")), "item-sizes")
-    wanted = broadcast_if_small(written(items.select("item_id", "window").distinct(), "item-windows"), MOST_BROADCAST_WINDOWS)
-    hits = template_windows(docs, "doc_id").join(wanted, "window").groupBy("doc_id", "item_id", "window").count()
+    items = written(windows_with_values(_in_both_cases(benchmark), "item", "item_values").distinct(), "items")
+    sizes = written(items.groupBy("item").agg(F.countDistinct("window").alias("item_windows")), "item-sizes")
+    wanted = broadcast_if_small(written(items.select("item", "window").distinct(), "item-windows"), MOST_BROADCAST_WINDOWS)
+    hits = template_windows(docs, "doc_id").join(wanted, "window").groupBy("doc_id", "item", "window").count()
     enough = F.col("found_windows") >= least_share * F.col("item_windows")
-    alike = hits.groupBy("doc_id", "item_id").agg(F.count("*").alias("found_windows")).join(sizes, "item_id").where(enough)
-    alike = written(alike.select("doc_id", "item_id", "item_windows"), "alike")
+    alike = hits.groupBy("doc_id", "item").agg(F.count("*").alias("found_windows")).join(sizes, "item").where(enough)
+    alike = written(alike.select("doc_id", "item", "item_windows"), "alike")
 
     suspects = broadcast_if_small(written(alike.select("doc_id").distinct(), "suspects"), MOST_BROADCAST_DOCS)
     own = windows_with_values(docs.join(suspects, "doc_id", "left_semi"), "doc_id", "doc_values")
-    met = own.join(broadcast_if_small(items, MOST_BROADCAST_WINDOWS), "window").distinct().join(alike, ["doc_id", "item_id"])
+    met = own.join(broadcast_if_small(items, MOST_BROADCAST_WINDOWS), "window").distinct().join(alike, ["doc_id", "item"])
     met = written(met.withColumn("met", F.xxhash64("window", "item_values", "doc_values")), "met")
 
-    changed = met.select("doc_id", "item_id", "met", F.inline(F.arrays_zip("item_values", "doc_values")))
-    changed = changed.withColumnsRenamed({"item_values": "old", "doc_values": "new"})
-    uses = changed.groupBy("doc_id", "item_id", "old", "new").agg(F.count("*").alias("n"))
-    best = Window.partitionBy("doc_id", "item_id", "old").orderBy(F.desc("n"), "new")
-    other = uses.withColumn("rank", F.row_number().over(best)).where("rank > 1").select("doc_id", "item_id", "old", "new")
-    broken = changed.join(other, ["doc_id", "item_id", "old", "new"], "left_semi").select("doc_id", "item_id", "met").distinct()
-    consistent = met.join(broken, ["doc_id", "item_id", "met"], "left_anti")
-    found = consistent.groupBy("doc_id", "item_id", "item_windows").agg(F.countDistinct("window").alias("found_windows"))
-    return found.where(enough).select("doc_id", "item_id", "item_windows", "found_windows")
+    changed = met.select("doc_id", "item", "met", F.inline(F.arrays_zip("item_values", "doc_values")))
+    changed = changed.select("doc_id", "item", "met", F.lower("item_values").alias("old"), F.lower("doc_values").alias("new"))
+    uses = changed.groupBy("doc_id", "item", "old", "new").agg(F.count("*").alias("n"))
+    best = Window.partitionBy("doc_id", "item", "old").orderBy(F.desc("n"), "new")
+    other = uses.withColumn("rank", F.row_number().over(best)).where("rank > 1").select("doc_id", "item", "old", "new")
+    broken = changed.join(other, ["doc_id", "item", "old", "new"], "left_semi").select("doc_id", "item", "met").distinct()
+    consistent = met.join(broken, ["doc_id", "item", "met"], "left_anti")
+    found = consistent.groupBy("doc_id", "item", "item_windows").agg(F.countDistinct("window").alias("found_windows"))
+    best_form = F.max(F.struct("found_windows", "item_windows")).alias("best")
+    pairs = found.where(enough).groupBy("doc_id", F.col("item.item_id").alias("item_id")).agg(best_form)
+    return pairs.select("doc_id", "item_id", "best.item_windows", "best.found_windows")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8) -> DataFrame:

@@ -26,6 +26,13 @@ def test_items_are_found_with_old_and_new_values(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in contaminated(docs, benchmark).collect()) == [(1, 10), (2, 10), (7, 10)]
 
 
+def test_items_are_found_in_capitals_and_in_small_letters(spark):
+    _, benchmark = frames(spark)
+    rows = [(1, QUESTION.upper()), (2, f"{FILLER} {QUESTION.upper()} {FILLER}"), (3, QUESTION.lower()), (4, FILLER.upper())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((r["doc_id"], r["item_id"]) for r in contaminated(docs, benchmark).collect()) == [(1, 10), (2, 10), (3, 10)]
+
+
 def test_values_must_be_replaced_alike_throughout(spark):
     _, benchmark = frames(spark)
     docs = spark.createDataFrame([(1, RENEWED), (2, MIXED_UP)], "doc_id long, text string")
