@@ -8,6 +8,7 @@ Spark, so any storage Spark reaches will do and a lost task is simply rerun.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from costlens.llm.pieces import Remembered, split_words
+from costlens.llm.token_counts import PRETOKEN, byte_symbols
 from costlens.llm.wavelet import WaveletMatrix
 
 SHARD_DDL = "shard long, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>"
@@ -33,11 +35,33 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.after_space = Remembered(lambda word: self.encode(" " + word))
+        self.model, self.symbols = self.tokenizer.model, byte_symbols()
+        pre = json.loads(tokenizer_json).get("pre_tokenizer") or {}
+        self.by_piece = self.tokenizer.normalizer is None and pre.get("type") == "ByteLevel" and not pre.get("add_prefix_space")
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.after_space = Remembered(self._encode_after_space)
+        self.pieces = Remembered(self._encode_piece)
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _encode_after_space(self, word: str) -> bytes:
+        """The ids of a word and the space before it.
+
+        Most words met for the first time are known words with other punctuation
+        or line ends, so their parts are looked up one by one.
+        """
+        if not self.by_piece or any(a in word for a in self.added):
+            return self.encode(" " + word)
+        if word.isalpha():
+            return self._encode_piece(" " + word)
+        return b"".join(map(self.pieces.__getitem__, PRETOKEN.findall(" " + word)))
+
+    def _encode_piece(self, piece: str) -> bytes:
+        """The ids of a text that merging never parts, straight from the merge model."""
+        symbols = piece.encode("utf-8", "replace").decode("latin-1").translate(self.symbols)
+        return np.array([t.id for t in self.model.tokenize(symbols)], "<u4").tobytes()
+
     def encode_text(self, text: str | None) -> bytes:
         start, words = split_words(text or "")
         return self.encode(start) + b"".join(map(self.after_space.__getitem__, words))
