@@ -26,6 +26,7 @@ from costlens.operators.compare import (
 )
 from costlens.operators.rollup import day_spine, overall_total_exact
 from costlens.sources.billing import utc_instant
+from costlens.sources.tables import materialize
 
 
 def _raw_usage_date(billing: DataFrame) -> F.Column:
@@ -182,16 +183,14 @@ def overall_spend_change(
     first_day = first_run - dt.timedelta(days=lag_days)
     last_day = last_run - dt.timedelta(days=lag_days)
     days = day_spine(items.sparkSession, first_day, last_day)
-    totals = daily_totals(items, first_day - dt.timedelta(days=1), last_day).select("usage_date", "spend")
-    cur = totals.select(F.col("usage_date").alias("report_date"), F.col("spend").alias("_spend"))
-    prev = totals.select(F.date_add("usage_date", 1).alias("report_date"), F.col("spend").alias("_base"))
-    zero = F.lit(0).cast("decimal(38,9)")
-    spend = days.join(cur, "report_date", "left").join(prev, "report_date", "left").select(
+    pairs = materialize(pair_sums(items, first_day, last_day, lag_days=lag_days))
+    sums = pairs.groupBy("report_date").agg(F.sum("cost").alias("spend"), F.sum("baseline_sum").alias("baseline_spend"))
+    spend = days.join(sums, "report_date", "left").select(
         "report_date",
-        F.coalesce("_spend", zero).alias("spend"),
-        F.coalesce("_base", zero).alias("baseline_spend"),
+        F.coalesce("spend", F.lit(0)).alias("spend"),
+        F.coalesce("baseline_spend", F.lit(0)).alias("baseline_spend"),
     )
-    lines = report_lines_exact(comparison_from_pairs(pair_sums(items, first_day, last_day, lag_days=lag_days)))
+    lines = report_lines_exact(comparison_from_pairs(pairs))
     reported = overall_total_exact(lines, days).select("report_date", F.col("delta_pct").alias("reported_delta_pct"))
     return spend.join(reported, "report_date", "left").select(
         "report_date",
@@ -276,14 +275,14 @@ def export_gaps(items: DataFrame) -> DataFrame:
     quality counts cannot show such days, since a day without rows has no row.
 
     The days present are a distinct over the usage day (combined before the
-    shuffle, so one row per day and task moves); the span and the anti-join run
-    on that one-row-per-day table.
+    shuffle, so one row per day and task moves). Each day is then compared with
+    the next one present, and the days between them are missing.
     """
     present = with_usage_date(items).where(F.col("usage_date").isNotNull()).select("usage_date").distinct()
-    spine = present.agg(F.min("usage_date").alias("lo"), F.max("usage_date").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi")).alias("usage_date")
-    )
-    return spine.join(present, "usage_date", "left_anti").select(
+    following = F.lead("usage_date").over(Window.orderBy("usage_date"))  # one row per day
+    gaps = present.withColumn("following", following).where(F.datediff("following", "usage_date") > 1)
+    missing = gaps.select(F.explode(F.sequence(F.date_add("usage_date", 1), F.date_sub("following", 1))).alias("usage_date"))
+    return missing.select(
         "usage_date",
         F.col("usage_date").alias("report_date"),
         F.date_add("usage_date", 1).alias("next_report_date"),
@@ -293,21 +292,16 @@ def export_gaps(items: DataFrame) -> DataFrame:
 def null_project_spend(items: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """Per report day, spend with no project, which the report can never compare with a baseline."""
     totals = daily_totals(items, first_day - dt.timedelta(days=1), last_day)
-    zero = F.lit(0).cast("decimal(38,9)")
-    cur = totals.where(F.col("usage_date") >= F.lit(first_day)).select(
-        F.col("usage_date").alias("report_date"), "spend", "null_project_cost", "null_project_rows"
-    )
-    prev = totals.select(
-        F.date_add("usage_date", 1).alias("report_date"), F.col("null_project_cost").alias("_prev_null")
-    )
-    joined = cur.join(prev, "report_date", "left")
-    null_cost = F.coalesce("null_project_cost", zero)
-    return joined.select(
-        "report_date",
+    by_day = Window.orderBy("usage_date")  # one row per day
+    follows = F.date_add(F.lag("usage_date").over(by_day), 1) == F.col("usage_date")
+    baseline = totals.withColumn("unmatched", F.when(follows, F.lag("null_project_cost").over(by_day)))
+    null_cost = F.coalesce("null_project_cost", F.lit(0))
+    return baseline.where(F.col("usage_date") >= F.lit(first_day)).select(
+        F.col("usage_date").alias("report_date"),
         as_double(null_cost).alias("null_project_cost"),
         F.col("null_project_rows").cast("long"),
-        as_double(F.coalesce("_prev_null", zero)).alias("unmatched_baseline"),
-        F.when(F.coalesce("spend", zero) != 0, as_double(null_cost) / as_double("spend")).alias("share"),
+        as_double(F.coalesce("unmatched", F.lit(0))).alias("unmatched_baseline"),
+        F.when(F.coalesce("spend", F.lit(0)) != 0, as_double(null_cost) / as_double("spend")).alias("share"),
     )
 
 

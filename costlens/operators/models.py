@@ -79,16 +79,13 @@ def project_daily_series(items: DataFrame) -> DataFrame:
         .groupBy("project_id", "usage_date")
         .agg(F.sum(money("cost")).alias("cost"))
     )
-    spans = per_day.groupBy("project_id").agg(F.min("usage_date").alias("lo"), F.max("usage_date").alias("hi"))
-    days = spans.select("project_id", F.explode(F.sequence("lo", "hi")).alias("usage_date"))
-    filled = days.join(per_day, ["project_id", "usage_date"], "left")
-    # The NULL project is a series of its own; the join above cannot match it, so add it back.
-    null_days = spans.where(F.col("project_id").isNull()).select(F.explode(F.sequence("lo", "hi")).alias("usage_date"))
-    null_series = null_days.join(
-        per_day.where(F.col("project_id").isNull()).select("usage_date", "cost"), "usage_date", "left"
-    ).select(F.lit(None).cast("string").alias("project_id"), "usage_date", "cost")
-    filled = filled.where(F.col("project_id").isNotNull()).unionByName(null_series)
-    return filled.select("project_id", "usage_date", F.coalesce(as_double("cost"), F.lit(0.0)).alias("cost"))
+    following = F.lead("usage_date").over(Window.partitionBy("project_id").orderBy("usage_date"))
+    until = F.coalesce(F.date_sub(following, 1), "usage_date")  # the day itself and the unbilled days after it
+    days = per_day.withColumn("until", until).select(
+        "project_id", "cost", F.posexplode(F.sequence("usage_date", "until")).alias("days_after", "usage_date")
+    )
+    cost = F.when(F.col("days_after") == 0, as_double("cost"))
+    return days.select("project_id", "usage_date", F.coalesce(cost, F.lit(0.0)).alias("cost"))
 
 
 def daily_cost_forecast(items: DataFrame, window_days: int = 28, season_days: int = 7, z: float = 1.96) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from costlens.config import MAX_TABLE_ROWS, OVERALL_LABEL, TOTAL_LABEL
 from costlens.operators.rollup import join_null_safe
+from costlens.sources.tables import materialize
 
 
 def sequence_rank(df: DataFrame, group: str, within: list[F.Column], name: str = "rank") -> DataFrame:
@@ -39,7 +40,7 @@ def comparison_order(comparison: DataFrame) -> DataFrame:
     NULL last, then SKU ascending with NULL first.
     """
     return sequence_rank(
-        comparison, "project_id", [F.col("cost").desc_nulls_last(), F.col("sku").asc_nulls_first()]
+        materialize(comparison), "project_id", [F.col("cost").desc_nulls_last(), F.col("sku").asc_nulls_first()]
     )
 
 

@@ -45,3 +45,11 @@ def test_comparison_order_has_no_single_partition_window(spark, data_dir):
     text = plan_text(jobs.comparison_order_job(spark, os.path.join(data_dir, "sf0.01")))
     # Only the per-project count table (one row per project) is ordered in one partition.
     assert text.count("SinglePartition") <= 1
+
+
+@pytest.mark.parametrize(
+    "name", ["daily_cost_forecast", "overall_spend_change", "null_project_spend", "export_gaps", "comparison_order"]
+)
+def test_the_export_is_scanned_once_at_most(spark, data_dir, name):
+    text = plan_text(getattr(jobs, f"{name}_job")(spark, os.path.join(data_dir, "sf0.001")))
+    assert len(re.findall(r"FileScan parquet", text)) <= 1
