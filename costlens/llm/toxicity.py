@@ -130,9 +130,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 10_000) ->
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         "doc_id", "toxic", features[False]("text").alias("own"), features[True]("text").alias("swapped")
     )
-    data = rows.toPandas().sort_values(["doc_id", "toxic"])
-    own, swapped = ([np.asarray(f, np.int32) for f in data[name]] for name in ("own", "swapped"))  # empty ones lost their type
-    return train(own, swapped, data["toxic"])
+    data = rows.toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending")])  # arrays take a fraction of rows' memory
+    own, swapped = ([features.values.to_numpy() for features in data[name]] for name in ("own", "swapped"))
+    return train(own, swapped, data["toxic"].to_pylist())
 
 
 def toxicity(text: Column, model: Classifier) -> Column:
