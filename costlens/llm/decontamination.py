@@ -5,7 +5,8 @@ into typed placeholders. Windows of five template words
 are hash-joined with those of the benchmark. Where most of an item's windows are
 found, the values behind the placeholders are compared: a question with new
 parameters replaces each old value by one new value throughout, while text that
-only happens to have the same shape does not.
+only happens to have the same shape does not. A document may hold a question
+several times with different values, so each occurrence is also checked alone.
 """
 
 from __future__ import annotations
@@ -75,13 +76,13 @@ def template_windows(table: DataFrame, key: str) -> DataFrame:
     return split.select(key, F.explode(hashes).alias("window"))
 
 
-def windows_with_values(table: DataFrame, key: str, values: str) -> DataFrame:
-    """``template_windows`` with the five words behind each window as the array ``values``."""
+def windows_with_values(table: DataFrame, key: str, values: str, place: str) -> DataFrame:
+    """``template_windows`` with the five words behind each window as the array ``values``, and where it starts as ``place``."""
     own = table.select(key, F.filter(plain_words(F.col("text")), lambda w: w != "").alias("own"))
     split = own.select(key, "own", template_words(F.col("own")).alias("template"))
     window = F.transform(
         _starts(F.col("template")),
-        lambda i: F.struct(_window_hash(F.col("template"), i).alias("window"), F.slice("own", i + 1, WINDOW_WORDS).alias(values)),
+        lambda i: F.struct(_window_hash(F.col("template"), i).alias("window"), F.slice("own", i + 1, WINDOW_WORDS).alias(values), i.alias(place)),
     )
     return split.select(key, F.inline(window))
 
@@ -97,35 +98,50 @@ def _in_both_cases(benchmark: DataFrame) -> DataFrame:
     return known.select("item_id", F.inline(forms)).select(F.struct("item_id", "small").alias("item"), "text")
 
 
+def _spans() -> Column:
+    """The parts of a document in which a window's values are checked: all of it, and the occurrence of the item around it.
+
+    Windows of one occurrence are about equally far from their places in the item,
+    and two occurrences are at least an item's length apart. So these distances are
+    cut into pieces of that length, once more shifted by half, in case a cut falls
+    into an occurrence that has words added or left out.
+    """
+    nth = (F.col("doc_place") - F.col("item_place")) / F.col("item_words")
+    spans = ((0, F.lit(0).cast("long")), (1, F.floor(nth)), (2, F.floor(nth + 0.5)))
+    return F.array(*[F.struct(F.lit(cut).alias("cut"), n.alias("nth")) for cut, n in spans])
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8) -> DataFrame:
     """Pairs of a document and a benchmark item it holds.
 
     Returns ``doc_id``, ``item_id``, the item's distinct ``item_windows``, and how
-    many of them the document has with consistent values, as ``found_windows``:
-    at least ``least_share``. Items shorter than a window hold no passage to
+    many of them the document, or one occurrence in it, has with consistent values,
+    as ``found_windows``: at least ``least_share``. Items shorter than a window hold no passage to
     look for and are never found; null texts are empty. Repeated rows count once.
     """
-    items = written(windows_with_values(_in_both_cases(benchmark), "item", "item_values").distinct(), "items")
-    sizes = written(items.groupBy("item").agg(F.countDistinct("window").alias("item_windows")), "item-sizes")
+    items = written(windows_with_values(_in_both_cases(benchmark), "item", "item_values", "item_place").distinct(), "items")
+    words = (F.max("item_place") + WINDOW_WORDS).alias("item_words")
+    sizes = written(items.groupBy("item").agg(F.countDistinct("window").alias("item_windows"), words), "item-sizes")
     wanted = broadcast_if_small(written(items.select("item", "window").distinct(), "item-windows"), MOST_BROADCAST_WINDOWS)
     hits = template_windows(docs, "doc_id").join(wanted, "window").groupBy("doc_id", "item", "window").count()
     enough = F.col("found_windows") >= least_share * F.col("item_windows")
     alike = hits.groupBy("doc_id", "item").agg(F.count("*").alias("found_windows")).join(sizes, "item").where(enough)
-    alike = written(alike.select("doc_id", "item", "item_windows"), "alike")
+    alike = written(alike.select("doc_id", "item", "item_windows", "item_words"), "alike")
 
     suspects = broadcast_if_small(written(alike.select("doc_id").distinct(), "suspects"), MOST_BROADCAST_DOCS)
-    own = windows_with_values(docs.join(suspects, "doc_id", "left_semi"), "doc_id", "doc_values")
-    met = own.join(broadcast_if_small(items, MOST_BROADCAST_WINDOWS), "window").distinct().join(alike, ["doc_id", "item"])
+    own = windows_with_values(docs.join(suspects, "doc_id", "left_semi"), "doc_id", "doc_values", "doc_place")
+    met = own.join(broadcast_if_small(items, MOST_BROADCAST_WINDOWS), "window").join(alike, ["doc_id", "item"])
+    met = met.select("doc_id", "item", "item_windows", "window", "item_values", "doc_values", F.explode(_spans()).alias("span")).distinct()
     met = written(met.withColumn("met", F.xxhash64("window", "item_values", "doc_values")), "met")
 
-    changed = met.select("doc_id", "item", "met", F.inline(F.arrays_zip("item_values", "doc_values")))
-    changed = changed.select("doc_id", "item", "met", F.lower("item_values").alias("old"), F.lower("doc_values").alias("new"))
-    uses = changed.groupBy("doc_id", "item", "old", "new").agg(F.count("*").alias("n"))
-    best = Window.partitionBy("doc_id", "item", "old").orderBy(F.desc("n"), "new")
-    other = uses.withColumn("rank", F.row_number().over(best)).where("rank > 1").select("doc_id", "item", "old", "new")
-    broken = changed.join(other, ["doc_id", "item", "old", "new"], "left_semi").select("doc_id", "item", "met").distinct()
-    consistent = met.join(broken, ["doc_id", "item", "met"], "left_anti")
-    found = consistent.groupBy("doc_id", "item", "item_windows").agg(F.countDistinct("window").alias("found_windows"))
+    changed = met.select("doc_id", "item", "span", "met", F.inline(F.arrays_zip("item_values", "doc_values")))
+    changed = changed.select("doc_id", "item", "span", "met", F.lower("item_values").alias("old"), F.lower("doc_values").alias("new"))
+    uses = changed.groupBy("doc_id", "item", "span", "old", "new").agg(F.count("*").alias("n"))
+    best = Window.partitionBy("doc_id", "item", "span", "old").orderBy(F.desc("n"), "new")
+    other = uses.withColumn("rank", F.row_number().over(best)).where("rank > 1").select("doc_id", "item", "span", "old", "new")
+    broken = changed.join(other, ["doc_id", "item", "span", "old", "new"], "left_semi").select("doc_id", "item", "span", "met").distinct()
+    consistent = met.join(broken, ["doc_id", "item", "span", "met"], "left_anti")
+    found = consistent.groupBy("doc_id", "item", "span", "item_windows").agg(F.countDistinct("window").alias("found_windows"))
     best_form = F.max(F.struct("found_windows", "item_windows")).alias("best")
     pairs = found.where(enough).groupBy("doc_id", F.col("item.item_id").alias("item_id")).agg(best_form)
     return pairs.select("doc_id", "item_id", "best.item_windows", "best.found_windows")

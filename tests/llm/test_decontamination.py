@@ -40,6 +40,13 @@ def test_values_must_be_replaced_alike_throughout(spark):
     assert found[2] < found[1]
 
 
+def test_an_item_is_found_beside_its_variants(spark):
+    _, benchmark = frames(spark)
+    variant = QUESTION.replace("Maria", "Anna").replace("12", "31").replace("5 km", "3 miles")
+    docs = spark.createDataFrame([(1, f"{QUESTION} {variant}"), (2, f"{FILLER} {variant} {FILLER} {QUESTION} {RENEWED}")], "doc_id long, text string")
+    assert sorted((r["doc_id"], r["item_id"]) for r in contaminated(docs, benchmark).collect()) == [(1, 10), (2, 10)]
+
+
 def test_filter_keeps_clean_rows_whole(spark):
     docs, benchmark = frames(spark)
     kept = drop_contaminated(docs, benchmark)
