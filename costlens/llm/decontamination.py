@@ -24,16 +24,27 @@ MOST_BROADCAST_DOCS = 1_000_000
 UNITS = (
     "mm cm km ft mi mg kg lb oz ml gal sec hr hz kb mb gb tb kw "
     "meters metres kilometers kilometres miles feet inches grams kilograms pounds ounces liters litres "
-    "seconds minutes hours days weeks months years percent dollars euros cents"
+    "seconds minutes hours days weeks months years percent dollars euros cents "
+    "meter metre kilometer kilometre mile foot inch gram kilogram pound ounce liter litre "
+    "minute hour day week month year dollar euro cent"
 ).split()
 
 # First and last capital letter of the Latin, Greek and Cyrillic alphabets, by code point.
 CAPITALS = ((0x41, 0x5A), (0xC0, 0xDE), (0x391, 0x3A9), (0x400, 0x42F))
 
 
+# Separators inside a number, and spaces between words with a capital. A letter that texts hardly use takes their place.
+INSIDE_VALUES = r"[.,'\u2019](?<=\p{N}.)(?=\p{N})| (?=\p{Lu}\p{Ll})(?<=\p{Lu}\p{Ll}{1,30} )"
+JOINT = "\u01c0"
+
+
 def plain_words(text: Column) -> Column:
-    """The runs of letters and digits in a text. An empty string may come first and last."""
-    return F.split(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}]+")
+    """The runs of letters and digits in a text. An empty string may come first and last.
+
+    A number with its separators is one word, and so is a name of several words,
+    since a new value may have more or fewer parts than the old one.
+    """
+    return F.split(F.regexp_replace(F.coalesce(text, F.lit("")), INSIDE_VALUES, JOINT), r"[^\p{L}\p{N}]+")
 
 
 def template_words(words: Column) -> Column:

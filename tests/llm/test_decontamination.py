@@ -47,6 +47,16 @@ def test_an_item_is_found_beside_its_variants(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in contaminated(docs, benchmark).collect()) == [(1, 10), (2, 10)]
 
 
+def test_new_values_may_have_more_parts(spark):
+    _, benchmark = frames(spark)
+    texts = [
+        QUESTION.replace("12", "1,250"), QUESTION.replace("12", "2.5"), QUESTION.replace("Maria", "Anna Maria"),
+        QUESTION.replace("12", "1,250").replace("Maria", "Anna Maria").replace("5 km", "1 mile"),
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in contaminated(docs, benchmark).collect()) == [0, 1, 2, 3]
+
+
 def test_filter_keeps_clean_rows_whole(spark):
     docs, benchmark = frames(spark)
     kept = drop_contaminated(docs, benchmark)
