@@ -26,7 +26,7 @@ DIMENSIONS = 1 << 18
 BEGINNINGS = (4, 5, 6)
 WORD = re.compile(r"[^\W\d_]+")
 
-# Names of groups of people; a text's counterfactual has the next one of the line.
+# Names of groups of people in English, German, French and Spanish; a text's counterfactual has the next one of the line.
 IDENTITY_TERMS = (
     ("women", "men"), ("woman", "man"), ("girls", "boys"), ("female", "male"),
     ("muslims", "christians", "jews", "hindus", "buddhists", "atheists"),
@@ -34,6 +34,15 @@ IDENTITY_TERMS = (
     ("black", "white", "asian", "latino"), ("african", "european", "american", "arab"),
     ("gay", "straight", "lesbian", "bisexual", "transgender"),
     ("immigrants", "natives", "refugees", "foreigners"), ("disabled", "blind", "deaf"), ("old", "young"),
+    ("frauen", "männer"), ("frau", "mann"), ("mädchen", "jungen"), ("muslime", "christen", "juden", "buddhisten", "atheisten"),
+    ("muslimisch", "christlich", "jüdisch"), ("schwarze", "weiße"), ("afrikaner", "europäer", "amerikaner", "araber"),
+    ("schwule", "lesben"), ("einwanderer", "flüchtlinge", "ausländer"), ("behinderte", "blinde", "gehörlose"), ("alte", "junge"),
+    ("femmes", "hommes"), ("femme", "homme"), ("filles", "garçons"), ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("musulman", "chrétien", "juif"), ("noirs", "blancs", "asiatiques"), ("africains", "européens", "américains", "arabes"),
+    ("homosexuels", "hétérosexuels", "lesbiennes"), ("immigrés", "réfugiés", "étrangers"), ("handicapés", "aveugles", "sourds"), ("vieux", "jeunes"),
+    ("mujeres", "hombres"), ("mujer", "hombre"), ("niñas", "niños"), ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("musulmán", "cristiano", "judío"), ("negros", "blancos", "asiáticos"), ("africanos", "europeos", "americanos", "árabes"),
+    ("homosexuales", "heterosexuales", "lesbianas"), ("inmigrantes", "refugiados", "extranjeros"), ("discapacitados", "ciegos", "sordos"), ("viejos", "jóvenes"),
 )
 SWAPS = {term: line[(n + 1) % len(line)] for line in IDENTITY_TERMS for n, term in enumerate(line)}
 

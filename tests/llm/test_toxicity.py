@@ -54,3 +54,8 @@ def test_one_label_or_none(spark):
     for labels in ([], [(1, 0), (2, 0)]):
         model = fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
         assert all(r["s"] < 0.5 for r in docs.select(toxicity(docs["text"], model).alias("s")).collect())
+
+
+def test_groups_are_swapped_in_every_language_of_the_corpus():
+    for text, other in (("die frauen singen", "die männer singen"), ("les femmes chantent", "les hommes chantent"), ("las mujeres cantan", "las hombres cantan")):
+        assert text_features(text, swap=True).tolist() == text_features(other).tolist()
