@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+ROW_KEY = "_row_key"
 SPACES = "[\\x20\\x09-\\x0D]+"
 
 
@@ -30,6 +31,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(df: DataFrame) -> DataFrame:
+    """``df`` written with a number of its own for each row, for tables whose ids may be missing or repeated."""
+    return written(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-rows")
+
+
 def broadcast_if_small(df: DataFrame, most_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``most_rows`` rows; else Spark shuffles it.
 

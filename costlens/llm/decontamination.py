@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costlens.llm.common import broadcast_if_small, written
+from costlens.llm.common import ROW_KEY, broadcast_if_small, with_row_key, written
 
 WINDOW_WORDS = 5
 MOST_BROADCAST_WINDOWS = 2_000_000
@@ -160,5 +160,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item, all columns kept."""
-    found = written(contaminated(docs, benchmark, least_share).select("doc_id").distinct(), "contaminated")
-    return docs.join(broadcast_if_small(found, MOST_BROADCAST_DOCS), "doc_id", "left_anti").select(*docs.columns)
+    rows = with_row_key(docs)
+    found = contaminated(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), benchmark, least_share)
+    found = written(found.select(F.col("doc_id").alias(ROW_KEY)).distinct(), "contaminated")
+    return rows.join(broadcast_if_small(found, MOST_BROADCAST_DOCS), ROW_KEY, "left_anti").select(*docs.columns)

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costlens.llm.common import written
+from costlens.llm.common import ROW_KEY, with_row_key, written
 from costlens.llm.components import connected_components
 
 SHINGLES_AT_ONCE = 1 << 16
@@ -147,9 +147,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int) -> D
 def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest ``doc_id``.
 
-    All columns are kept. Rows that repeat that ``doc_id`` stay too, as do rows
-    without a ``doc_id``, which cannot be told apart.
+    All columns are kept. Of rows that share that ``doc_id`` one stays, and a row
+    without a ``doc_id`` stays only if its group has no other.
     """
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    extra = groups.where("doc_id != component_id").select(F.col("doc_id").alias("dropped_doc")).distinct()
-    return docs.join(extra, docs["doc_id"] == extra["dropped_doc"], "left_anti")
+    rows = with_row_key(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY)
+    groups = near_duplicates(rows.select(key.alias("doc_id"), "text"), shingle_words, max_distance)
+    extra = groups.where("doc_id != component_id").select(f"doc_id.{ROW_KEY}")
+    return rows.join(extra, ROW_KEY, "left_anti").select(*docs.columns)

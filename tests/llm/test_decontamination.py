@@ -64,3 +64,9 @@ def test_filter_keeps_clean_rows_whole(spark):
     assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 3, 4, 5, 6]
     assert drop_contaminated(docs.limit(0), benchmark).collect() == []
     assert drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
+
+
+def test_filter_checks_rows_without_an_id(spark):
+    _, benchmark = frames(spark)
+    docs = spark.createDataFrame([(None, QUESTION), (None, FILLER)], "doc_id long, text string")
+    assert [r["text"] for r in drop_contaminated(docs, benchmark).collect()] == [FILLER]

@@ -84,6 +84,13 @@ def test_groups_of_odd_documents(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 3]
 
 
+def test_one_row_stays_where_ids_are_missing_or_repeated(spark):
+    rows = [(None, "one two three four five"), (None, "one two three four five"), (7, "six seven eight nine ten"), (7, "six seven eight nine ten"),
+            (None, "six seven eight nine ten")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((r["doc_id"] or 0) for r in drop_near_duplicates(docs, 4, 4).collect()) == [0, 7]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs, 4, 4).collect() == []
