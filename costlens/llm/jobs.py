@@ -16,7 +16,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.llm import chat, decontamination, lines, mixing, quality, resharding, simhash, token_counts, token_store, toxicity
+from costlens.llm import chat, decontamination, lines, mixing, quality, resharding, search, simhash, token_counts, token_store, toxicity
 from costlens.llm.common import shared_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -108,3 +108,8 @@ def resharding_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", resharding.stored_bytes(F.col("text")).alias("size"), checksum.alias("text_crc32"), F.lit("bytes").alias("law"),
         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
