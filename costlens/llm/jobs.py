@@ -16,7 +16,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.llm import chat, decontamination, lines, mixing, quality, resharding, search, simhash, token_counts, token_store, toxicity
+from costlens.llm import chat, decontamination, lines, mixing, quality, resharding, search, simhash, token_counts, token_store, toxicity, whitening
 from costlens.llm.common import shared_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -25,6 +25,7 @@ END_ID = 2
 SHINGLE_WORDS = 4
 FINGERPRINT_BITS = 4
 SHARDS = 8
+COMPONENTS = 4
 
 
 def tokenizer(tokenizer_dir: str | None = None) -> str:
@@ -113,3 +114,17 @@ def resharding_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 documents that match each benchmark item best."""
     return search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def whitening_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each usable embedding along the first four principal components, at unit variance."""
+    rows = table(spark, tables_dir, "embeddings").where(whitening.usable(F.col("embedding")))
+    rows = rows.select("vec_id", whitening.whole_steps(F.col("embedding")).alias("x"))
+    fitted = whitening.fit_whitening(whitening.distinct_vectors(rows.select("x")), COMPONENTS)
+    shares = F.lit((fitted.variances / (fitted.total_variance or 1)).tolist()).cast("array<double>")
+    placed = whitening.whiten(rows, "x", fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return placed.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.count).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"), "whitened", shares[F.col("place")].alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )

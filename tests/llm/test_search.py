@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from collections import Counter
 
 from costlens.llm import search
 from costlens.llm.search import score_all, shared_plan
@@ -15,18 +16,18 @@ def plain_terms(text):
 
 
 def plain_search(docs, items, top):
-    held = [(doc_id, plain_terms(text)) for doc_id, text in docs]
+    held = [(doc_id, Counter(plain_terms(text))) for doc_id, text in docs]
     full = [terms for _, terms in held if terms]
-    count, words = len(full), sum(map(len, full))
+    count, words = len(full), sum(terms.total() for terms in full)
     found = []
     for item_id, text in items:
         scores = []
         for doc_id, terms in held:
             score = 0
             for term in plain_terms(text):
-                if tf := terms.count(term):
+                if tf := terms[term]:
                     weight = math.floor(1000 * math.log((2 * count + 2) / (2 * sum(term in t for t in full) + 1)))
-                    score += weight * (10**9 * tf // (1000 * tf + 12 * (75 + 25 * len(terms) * count // words)))
+                    score += weight * (10**9 * tf // (1000 * tf + 12 * (75 + 25 * terms.total() * count // words)))
             if score > 0:
                 scores.append((-score, doc_id))
         found += [(item_id, rank, doc_id, -score) for rank, (score, doc_id) in enumerate(sorted(scores)[:top], 1)]
