@@ -16,7 +16,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.llm import chat, decontamination, lines, mixing, quality, resharding, search, simhash, token_counts, token_store, toxicity, whitening
+from costlens.llm import chat, decontamination, lines, mixing, passages, quality, resharding, search, simhash, token_counts, token_store, toxicity, whitening
 from costlens.llm.common import shared_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -26,6 +26,7 @@ SHINGLE_WORDS = 4
 FINGERPRINT_BITS = 4
 SHARDS = 8
 COMPONENTS = 4
+PASSAGE_BYTES = 50
 
 
 def tokenizer(tokenizer_dir: str | None = None) -> str:
@@ -128,3 +129,13 @@ def whitening_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("deviation").cast("long").alias("deviation"), "whitened", shares[F.col("place")].alias("explained"),
         F.lit(fitted.identity_error).alias("identity_error"),
     )
+
+
+def passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document keeps after strings of 50 bytes that an earlier document has were removed."""
+    cut = passages.drop_repeated_passages(table(spark, tables_dir, "documents").select("doc_id", "text"), PASSAGE_BYTES)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select(
+        "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        (F.size("removed_spans") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
