@@ -28,7 +28,7 @@ from costlens.llm.common import broadcast_if_small, written
 PIECE_BITS = 20
 PIECE = 1 << PIECE_BITS  # string starts worked on at once
 ROWS_AT_ONCE = 1 << 19
-MOST_BROADCAST = 4_000_000
+MOST_BROADCAST = 3_000_000
 NO_ID = np.iinfo(np.int64).max
 ODD = np.uint64(0x9E3779B97F4A7C15)
 TEXT_KEY = ["doc", "text_hash", "text_check"]
@@ -110,8 +110,26 @@ def removed_spans(places: np.ndarray, span: int) -> np.ndarray:
     return np.column_stack([starts[new], np.append(ends[:-1][new[1:]], ends[-1])]).ravel()
 
 
-def _per_text(rows: DataFrame, work, columns: str) -> DataFrame:
-    """``work`` on each row's text (and places), its arrays as rows beside the text's key."""
+def settle_known(columns: list[np.ndarray]) -> None:
+    """Mark strings that an earlier document among these rows has, by a negative place.
+
+    They also get a key of their own, so a string that very many documents hold
+    sends one row from each task to where it is compared, not one for each document.
+    """
+    doc, *_, left, right, place = columns
+    order = np.lexsort((doc, right, left))
+    new = np.append(True, (left[order][1:] != left[order][:-1]) | (right[order][1:] != right[order][:-1]))
+    first = doc[order][new][np.cumsum(new) - 1]
+    known = order[doc[order] > first]
+    place[known] = ~place[known]
+    left[known], right[known] = doc[known], place[known]
+
+
+def _per_text(rows: DataFrame, work, columns: str, finish=None) -> DataFrame:
+    """``work`` on each row's text (and places), its arrays as rows beside the text's key.
+
+    ``finish`` may change the columns of many texts' rows in place.
+    """
     names_out = [c.split()[0] for c in columns.split(", ")]
 
     def table(parts: list) -> pa.RecordBatch:
@@ -119,6 +137,8 @@ def _per_text(rows: DataFrame, work, columns: str) -> DataFrame:
         repeats = [len(a[0]) for a in arrays]
         columns = [np.repeat(np.array(k, np.int64), repeats) for k in zip(*keys)]
         columns += [np.concatenate(c).view(np.int64) for c in zip(*arrays)]
+        if finish:
+            finish(columns)
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*TEXT_KEY, *names_out])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,9 +190,9 @@ def repeated_spans(docs: DataFrame, span: int) -> DataFrame:
     small = edges.limit(MOST_BROADCAST + 1).count() <= MOST_BROADCAST
     places = written(_by_text(edges), "edge-runs")
     pairs = own.join(F.broadcast(places) if small else places, TEXT_KEY).select(*TEXT_KEY, "text", "places")
-    pairs = _per_text(pairs, lambda text, places: pairs_of_text(text, places, span), "left long, right long, place long")
-    later = F.col("doc") > F.min("doc").over(Window.partitionBy("left", "right"))
-    starts = pairs.withColumn("later", later).where("later").select(*TEXT_KEY, "place")
+    pairs = _per_text(pairs, lambda text, places: pairs_of_text(text, places, span), "left long, right long, place long", settle_known)
+    later = (F.col("place") < 0) | (F.col("doc") > F.min("doc").over(Window.partitionBy("left", "right")))
+    starts = pairs.withColumn("later", later).where("later").select(*TEXT_KEY, F.greatest("place", F.bitwise_not("place")).alias("place"))
 
     found = _by_text(runs.where("repeated").select(*TEXT_KEY, "place").unionByName(starts))
 
