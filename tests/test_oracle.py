@@ -13,7 +13,7 @@ import re
 import duckdb
 import pytest
 
-from costlens import jobs
+from costlens import jobs, spend_jobs
 
 TABLES = ["billing_export", "sku_catalog", "report_requests"]
 
@@ -27,19 +27,19 @@ SHARED = {
 }
 
 
-def _pairs():
-    names = [n[: -len("_job")] for n in dir(jobs) if n.endswith("_job")]
+def _pairs(module):
+    names = [n[: -len("_job")] for n in dir(module) if n.endswith("_job")]
     out = []
     for name in sorted(names):
         const = SHARED.get(name, name.upper() + "_SQL")
-        if hasattr(jobs, const):
+        if hasattr(module, const):
             out.append((name, const))
     return out
 
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else round(v, 6) + 0.0
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
@@ -59,19 +59,19 @@ def tables(request, data_dir):
     return folder, con
 
 
-@pytest.mark.parametrize("name,const", _pairs())
-def test_job_matches_reference_sql(spark, tables, name, const):
+@pytest.mark.parametrize("module,name,const", [(m, *pair) for m in (jobs, spend_jobs) for pair in _pairs(m)])
+def test_job_matches_reference_sql(spark, tables, module, name, const):
     folder, con = tables
-    df = getattr(jobs, f"{name}_job")(spark, folder)
+    df = getattr(module, f"{name}_job")(spark, folder)
     got = [tuple(r) for r in df.collect()]
-    ref = con.sql(getattr(jobs, const))
+    ref = con.sql(getattr(module, const))
     assert [c.lower() for c in df.columns] == [c.lower() for c in ref.columns]
     assert _canon(got) == _canon(ref.fetchall())
 
 
 def test_every_statement_is_exercised():
     consts = {n for n in dir(jobs) if re.fullmatch(r"[A-Z_]+_SQL", n)}
-    used = {c for _, c in _pairs()}
+    used = {c for _, c in _pairs(jobs)}
     fragments = {"ITEMS_SQL", "SPAN_SQL", "DAILY_SQL", "COMPARISON_SQL", "LINES_SQL", "DAYS_SQL",
                  "LATEST_BOUNDS_SQL", "ALL_BOUNDS_SQL", "DISTINCT_ROWS_SQL"}
     assert consts - fragments <= used
