@@ -308,12 +308,12 @@ FROM cmp"""
 
 
 def _history_lines(
-    spark: SparkSession, tables_dir: str, first_run: dt.date | None = None, last_run: dt.date | None = None
+    spark: SparkSession, tables_dir: str, first_run: dt.date | None = None, last_run: dt.date | None = None, shared: bool = True
 ):
     it = items(spark, tables_dir)
     if first_run or last_run:
-        return messages.report_inputs(it, *run_range(it, first_run, last_run), LAG)
-    return messages.history_inputs(it, LAG)
+        return messages.report_inputs(it, *run_range(it, first_run, last_run), LAG, shared=shared)
+    return messages.history_inputs(it, LAG, shared)
 
 
 def sku_rollup_job(
@@ -321,7 +321,7 @@ def sku_rollup_job(
     first_run: dt.date | None = None, last_run: dt.date | None = None,
 ) -> DataFrame:
     """Per report day, totals of each SKU label across projects."""
-    lines, _ = _history_lines(spark, tables_dir, first_run, last_run)
+    lines, _ = _history_lines(spark, tables_dir, first_run, last_run, shared=False)
     return compare.to_output(rollup.sku_rollup_exact(lines)).select(
         "report_date", "sku_label", "cost", "baseline_cost", "delta_pct"
     )
@@ -338,7 +338,7 @@ def project_rollup_job(
     first_run: dt.date | None = None, last_run: dt.date | None = None,
 ) -> DataFrame:
     """Per report day, totals of each project over its report lines."""
-    lines, _ = _history_lines(spark, tables_dir, first_run, last_run)
+    lines, _ = _history_lines(spark, tables_dir, first_run, last_run, shared=False)
     return compare.to_output(rollup.project_rollup_exact(lines)).select(
         "report_date", "project_id", "cost", "baseline_cost", "delta_pct"
     )
@@ -354,7 +354,7 @@ def project_cost_share_job(
     first_run: dt.date | None = None, last_run: dt.date | None = None,
 ) -> DataFrame:
     """Per report day, each project's share of the reported cost and of the reported change."""
-    lines, _ = _history_lines(spark, tables_dir, first_run, last_run)
+    lines, _ = _history_lines(spark, tables_dir, first_run, last_run, shared=False)
     return rollup.project_cost_share(lines)
 
 
@@ -421,7 +421,7 @@ def sku_ranking_job(
     first_run: dt.date | None = None, last_run: dt.date | None = None,
 ) -> DataFrame:
     """Per report day, SKU labels ranked by cost as the SKU table lists them."""
-    lines, _ = _history_lines(spark, tables_dir, first_run, last_run)
+    lines, _ = _history_lines(spark, tables_dir, first_run, last_run, shared=False)
     return compare.to_output(ranking.sku_ranking(rollup.sku_rollup_exact(lines))).select(
         "report_date", "sku_label", "cost", "rank"
     )
@@ -440,7 +440,7 @@ def project_ranking_job(
     first_run: dt.date | None = None, last_run: dt.date | None = None,
 ) -> DataFrame:
     """Per report day, projects ranked by cost."""
-    lines, _ = _history_lines(spark, tables_dir, first_run, last_run)
+    lines, _ = _history_lines(spark, tables_dir, first_run, last_run, shared=False)
     return compare.to_output(ranking.project_ranking(rollup.project_rollup_exact(lines))).select(
         "report_date", "project_id", "cost", "rank"
     )
@@ -456,7 +456,7 @@ def project_sku_ranking_job(
     first_run: dt.date | None = None, last_run: dt.date | None = None,
 ) -> DataFrame:
     """Per report day and project, the report lines ranked by cost."""
-    lines, _ = _history_lines(spark, tables_dir, first_run, last_run)
+    lines, _ = _history_lines(spark, tables_dir, first_run, last_run, shared=False)
     return compare.to_output(ranking.project_sku_ranking(lines)).select(
         "report_date", "project_id", "sku", "sku_label", "cost", "delta_pct", "rank"
     )
@@ -517,7 +517,7 @@ def biggest_line_changes_job(
     first_run: dt.date | None = None, last_run: dt.date | None = None,
 ) -> DataFrame:
     """Per report day, the ten report lines whose cost moved most from the baseline day."""
-    lines, _ = _history_lines(spark, tables_dir, first_run, last_run)
+    lines, _ = _history_lines(spark, tables_dir, first_run, last_run, shared=False)
     return compare.to_output(ranking.biggest_line_changes(lines, k), ("cost", "baseline_cost", "change"))
 
 
@@ -567,7 +567,7 @@ def report_labels_job(
     first_run: dt.date | None = None, last_run: dt.date | None = None,
 ) -> DataFrame:
     """Date caption and reply heading of every reported project and day."""
-    lines, _ = _history_lines(spark, tables_dir, first_run, last_run)
+    lines, _ = _history_lines(spark, tables_dir, first_run, last_run, shared=False)
     projects = lines.select("report_date", "project_id").distinct()
     return projects.select(
         "report_date",
@@ -626,7 +626,7 @@ def project_detail_rows_job(
     first_run: dt.date | None = None, last_run: dt.date | None = None,
 ) -> DataFrame:
     """Per report day and project, all printed detail rows in order."""
-    lines, _ = _history_lines(spark, tables_dir, first_run, last_run)
+    lines, _ = _history_lines(spark, tables_dir, first_run, last_run, shared=False)
     return render.project_detail_rows(lines)
 
 

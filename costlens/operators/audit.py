@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from costlens.config import DEFAULT_LAG_DAYS, LABEL_WIDTH, RUN_HOUR_UTC
+from costlens.config import DEFAULT_LAG_DAYS, LABEL_WIDTH, MONEY_SUM_TYPE, RUN_HOUR_UTC
 from costlens.functions.columns import as_double, day_start, money, rollup_delta_pct, usage_date
 from costlens.operators.compare import (
     comparison_from_pairs,
@@ -224,7 +224,7 @@ def cost_type_spend_change(
         "report_date", F.date_add("usage_date", F.col("shift"))
     )
     fanned = fanned.where(F.col("report_date").between(F.lit(first_day), F.lit(last_day)))
-    zero = F.lit(0).cast("decimal(38,9)")
+    zero = F.lit(0).cast(MONEY_SUM_TYPE)
     sums = fanned.groupBy("report_date", "cost_type").agg(
         F.coalesce(F.sum(F.when(F.col("shift") == 0, money("cost"))), zero).alias("spend"),
         F.coalesce(F.sum(F.when(F.col("shift") == 1, money("cost"))), zero).alias("baseline_spend"),

@@ -79,8 +79,8 @@ def overall_total_exact(lines: DataFrame, report_days: DataFrame) -> DataFrame:
     return _with_delta(
         joined.select(
             "report_date",
-            F.coalesce("cost", F.lit(0).cast("decimal(38,9)")).alias("cost"),
-            F.coalesce("baseline_cost", F.lit(0).cast("decimal(38,9)")).alias("baseline_cost"),
+            F.coalesce("cost", F.lit(0).cast(MONEY_SUM_TYPE)).alias("cost"),
+            F.coalesce("baseline_cost", F.lit(0).cast(MONEY_SUM_TYPE)).alias("baseline_cost"),
         )
     )
 

@@ -56,13 +56,14 @@ def header_block(text: Column) -> Column:
 
 def report_inputs(
     items: DataFrame, first_run: dt.date, last_run: dt.date, lag_days: int = DEFAULT_LAG_DAYS,
-    run_dates: DataFrame | None = None,
+    run_dates: DataFrame | None = None, shared: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Report lines and the report-day spine for a range of run dates.
 
     With ``run_dates`` (a DataFrame of ``run_date``) only those dates are reported.
     The lines are materialised once (see ``materialize``), since every table and
-    message of the report is built from them.
+    message of the report is built from them, unless they are not ``shared``
+    but read by one result only.
     """
     first_day = first_run - dt.timedelta(days=lag_days)
     last_day = last_run - dt.timedelta(days=lag_days)
@@ -72,17 +73,19 @@ def report_inputs(
         days = run_dates.select(F.date_sub("run_date", lag_days).alias("report_date")).distinct()
     chosen = days if run_dates is not None else None
     lines = report_lines_exact(comparison_exact(items, first_day, last_day, report_days=chosen, lag_days=lag_days))
-    return materialize(lines), days
+    return materialize(lines) if shared else lines, days
 
 
-def history_inputs(items: DataFrame, lag_days: int = DEFAULT_LAG_DAYS) -> tuple[DataFrame, DataFrame]:
+def history_inputs(items: DataFrame, lag_days: int = DEFAULT_LAG_DAYS, shared: bool = True) -> tuple[DataFrame, DataFrame]:
     """Report lines and report days for every usage day of the table.
 
-    The comparison of the whole history is materialised once; the report days
+    The comparison of the whole history is materialised once if it is ``shared``
+    by several results; the report days
     run from its first to its last day (every usage day of the table), taken
     from it inside the plan rather than by a separate pass over the table.
     """
-    cmp = materialize(comparison_exact(items, None, None, lag_days=lag_days))
+    cmp = comparison_exact(items, None, None, lag_days=lag_days)
+    cmp = materialize(cmp) if shared else cmp
     days = cmp.agg(F.min("report_date").alias("lo"), F.max("report_date").alias("hi")).select(
         F.explode(F.sequence("lo", "hi")).alias("report_date")
     )

@@ -1,4 +1,4 @@
-"""Ready-to-run jobs on spend by month, team, price list, cause of change and dimension.
+"""Ready-to-run jobs on spend by month, team, price list, cause of change and dimension, and on the stored export.
 
 Like ``costlens.jobs``, each takes a SparkSession and the folder of tables, and
 stands beside a DuckDB statement of the same result.
@@ -10,8 +10,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costlens.jobs import billing, table_path
+from costlens.jobs import billing, table_path, work_folder
 from costlens.operators import spending
+from costlens.streaming import day_store
 
 # The raw export with its UTC usage day, project and exact money.
 EXPORT_SQL = """WITH export AS (
@@ -130,3 +131,33 @@ DAILY_SPEND_CUBE_SQL = EXPORT_SQL + """, named AS (SELECT *, service.description
 SELECT usage_date, grouping(project_id) = 1 AS all_projects, project_id, grouping(service_name) = 1 AS all_services, service_name AS service,
   grouping(region) = 1 AS all_regions, region, count(*) AS rows, CAST(sum(CAST(cost AS DECIMAL(28,9))) AS DOUBLE) AS cost
 FROM named GROUP BY usage_date, CUBE (project_id, service_name, region)"""
+
+
+def billing_day_store_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """What the stored export holds for each usage day, after taking in all that has landed."""
+    root = work_folder(spark, "billing-days", work_dir)
+    stored = day_store.store_billing_days(spark, table_path(tables_dir, "billing_export"), f"{root}/days", f"{root}/checkpoint")
+    return day_store.stored_day_summary(stored)
+
+
+BILLING_DAY_STORE_SQL = EXPORT_SQL + """
+SELECT usage_date, count(*) AS rows, CAST(sum(CAST(cost AS DECIMAL(28,9))) AS DOUBLE) AS cost, min(export_time) AS first_export, max(export_time) AS last_export
+FROM export GROUP BY usage_date"""
+
+
+def spend_limit_alerts_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None, limit: float = 100.0) -> DataFrame:
+    """When each project's cost of a usage day passed the limit, over the streamed export."""
+    root = work_folder(spark, "spend-alerts", work_dir)
+    return day_store.spend_limit_alerts(spark, table_path(tables_dir, "billing_export"), f"{root}/state", f"{root}/checkpoint", limit)
+
+
+SPEND_LIMIT_ALERTS_SQL = EXPORT_SQL + """, totals AS (
+  SELECT usage_date, project_id, export_time, sum(sum(money)) OVER (PARTITION BY usage_date, project_id ORDER BY export_time) AS total,
+         sum(sum(money)) OVER (PARTITION BY usage_date, project_id) AS final
+  FROM export GROUP BY usage_date, project_id, export_time),
+alerts AS (
+  SELECT usage_date, project_id, min(export_time) AS alert_time, arg_min(total, export_time) AS at_alert, any_value(final) AS final
+  FROM totals WHERE total > 100 GROUP BY usage_date, project_id)
+SELECT usage_date, project_id, alert_time, CAST(at_alert AS DOUBLE) AS cost_at_alert, CAST(final AS DOUBLE) AS final_cost,
+  CAST(floor(epoch_us(usage_date + INTERVAL 57 HOUR - timezone('UTC', alert_time)) / 3600000000) AS BIGINT) AS lead_hours
+FROM alerts"""

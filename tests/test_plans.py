@@ -53,3 +53,12 @@ def test_comparison_order_has_no_single_partition_window(spark, data_dir):
 def test_the_export_is_scanned_once_at_most(spark, data_dir, name):
     text = plan_text(getattr(jobs, f"{name}_job")(spark, os.path.join(data_dir, "sf0.001")))
     assert len(re.findall(r"FileScan parquet", text)) <= 1
+
+
+@pytest.mark.parametrize(
+    "name", ["sku_rollup", "project_rollup", "sku_ranking", "project_ranking", "project_sku_ranking", "project_detail_rows",
+             "report_labels", "biggest_line_changes", "project_cost_share"]
+)
+def test_lines_read_once_are_not_written_first(spark, data_dir, name):
+    text = plan_text(getattr(jobs, f"{name}_job")(spark, os.path.join(data_dir, "sf0.001")))
+    assert len(re.findall(r"FileScan parquet", text)) == 1 and "ExistingRDD" not in text
