@@ -56,14 +56,15 @@ def mixing_plan(docs: DataFrame, seed: int = 0, weights: tuple[float, ...] = (5,
     """
     sized = docs.drop("size", "source_size", "target", "copies").withColumn("size", F.size(words(F.col("text"))).cast("long"))
     sizes = written(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
-    goals = written(source_targets(sizes, weights, most_repeats), "source-targets").withColumnRenamed("source", "of_source")
-    goals = broadcast_if_small(goals.drop("weight").withColumnRenamed("rate", "source_rate"), MOST_BROADCAST_SOURCES)
-    planned = sized.join(goals, F.col("source").eqNullSafe(F.col("of_source")))
-    return planned.withColumn("copies", copies(F.col("source_rate"), F.col("doc_id"), seed)).drop("of_source", "source_rate")
+    goals = written(source_targets(sizes, weights, most_repeats), "source-targets").withColumnRenamed("source", "_of_source")
+    goals = broadcast_if_small(goals.drop("weight").withColumnRenamed("rate", "_source_rate"), MOST_BROADCAST_SOURCES)
+    planned = sized.join(goals, F.col("source").eqNullSafe(F.col("_of_source")))
+    return planned.withColumn("copies", copies(F.col("_source_rate"), F.col("doc_id"), seed)).drop("_of_source", "_source_rate")
 
 
 def mix_sources(docs: DataFrame, seed: int = 0, weights: tuple[float, ...] = (5, 2, 1), most_repeats: float = 3) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as ``mixing_plan`` takes it, in its own columns."""
-    planned = mixing_plan(docs, seed, weights, most_repeats)
-    taken = planned.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return taken.select(*docs.columns)
+    rows = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("_row"))
+    planned = mixing_plan(rows, seed, weights, most_repeats)
+    taken = planned.where("copies > 0").select("_row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return taken.select("_row.*")

@@ -115,8 +115,9 @@ def reshard(docs: DataFrame, shards: int) -> DataFrame:
 
 
 def with_file_shard(docs: DataFrame) -> DataFrame:
-    """``docs``, read from files, with the number of each row's file by name as ``old_shard``."""
-    names = sorted(name.rpartition("/")[2] for name in docs.inputFiles())
-    number = docs.sparkSession.createDataFrame(list(zip(names, range(len(names)))), "file string, old_shard int")
-    named = docs.withColumn("file", F.element_at(F.split(F.input_file_name(), "/"), -1))
-    return named.join(F.broadcast(number), "file").drop("file")
+    """``docs``, read from files, with the number of each row's file by full path as ``old_shard``."""
+    path = F.input_file_name()
+    names = sorted(r[0] for r in docs.select(path).distinct().collect())  # one for each file
+    number = docs.sparkSession.createDataFrame(list(zip(names, range(len(names)))), "_file string, _number int")
+    numbered = docs.withColumn("_file", path).join(F.broadcast(number), "_file")
+    return numbered.withColumn("old_shard", F.col("_number")).drop("_file", "_number")

@@ -107,7 +107,8 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_json: str, end_id:
         if doc_ids:
             yield shard()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    # Cut by id alone: Spark samples the keys it cuts by to the driver, where texts have no place.
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(shards, SHARD_DDL).write.option("maxRecordsPerFile", 1).option("compression", "zstd").parquet(path)
 
 

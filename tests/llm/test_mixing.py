@@ -40,7 +40,7 @@ def test_a_mix_comes_near_its_targets_and_repeats(spark):
         assert 0 <= r["copies"] <= 3
     assert taken == pytest.approx(target, rel=0.1)
     mixed = mix_sources(docs.repartition(7))
-    assert mixed.columns == docs.columns
+    assert mixed.columns == docs.columns and mixed.where("size != 1.5").count() == 0
     counts = {r["doc_id"]: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
     assert counts == {r["doc_id"]: r["copies"] for r in plan if r["copies"]}
 
@@ -51,3 +51,9 @@ def test_odd_rows(spark):
     plan = {(r["doc_id"], r["source"]): (r["size"], r["source_size"]) for r in mixing_plan(docs).collect()}
     assert plan == {(1, "a"): (0, 0), (2, "a"): (0, 0), (None, None): (2, 2), (3, "b"): (3, 6)}
     assert mix_sources(docs.limit(0)).collect() == []
+
+
+def test_columns_called_like_the_plan_s_own_are_kept(spark):
+    names = ["size", "source_size", "target", "copies", "of_source", "source_rate", "rate", "copy", "weight"]
+    docs = spark.createDataFrame([(1, "a b", "s", *names)], ["doc_id", "text", "source", *names])
+    assert [tuple(r) for r in mix_sources(docs).collect()] == [(1, "a b", "s", *names)]

@@ -55,3 +55,11 @@ def test_odd_rows_and_files(spark, scratch):
         own = sorted(r["slot"] for r in placed if r["shard"] == shard)
         assert own == list(range(len(own)))
     assert reshard(docs.limit(0), 2).collect() == []
+
+
+def test_files_of_one_name_in_different_folders(spark, scratch):
+    rows = spark.range(90).selectExpr("id AS doc_id", "concat('text ', id) AS text", "id % 3 AS part", "'mine' AS file")
+    rows.coalesce(1).write.partitionBy("part").parquet(f"{scratch}/docs")
+    docs = with_file_shard(spark.read.parquet(f"{scratch}/docs"))
+    assert docs.count() == 90 and docs.where("file = 'mine'").count() == 90
+    assert docs.select("part", "old_shard").distinct().count() == 3
