@@ -33,6 +33,7 @@ from costlens.sources import billing as billing_source
 from costlens.sources import outbox
 from costlens.streaming import comparison as stream_comparison
 from costlens.streaming import daily as stream_daily
+from costlens.streaming import day_store
 
 DEFAULT_CHANNEL = "C0COSTREPORT"
 LAG = DEFAULT_LAG_DAYS
@@ -1049,9 +1050,10 @@ def streaming_comparison_job(spark: SparkSession, tables_dir: str, work_dir: str
 
 
 def comparison_history_merge_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """A stored comparison history, brought up to date with the export as landed so far."""
+    """A stored comparison history, brought up to date with the export rows that landed since the last call."""
     root = work_folder(spark, "history-merge", work_dir)
-    return stream_comparison.comparison_history_merge(spark, billing(spark, tables_dir), root)
+    stored = day_store.store_billing_days(spark, table_path(tables_dir, "billing_export"), f"{root}/days", f"{root}/checkpoint")
+    return stream_comparison.merge_stored_days(spark, f"{root}/days", stored.drop("usage_date").schema, root)
 
 
 def streaming_message_outbox_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

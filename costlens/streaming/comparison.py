@@ -25,6 +25,7 @@ from costlens.operators.compare import comparison_exact, report_lines_exact, to_
 from costlens.sources.billing import nested_projection
 from costlens.sources.outbox import write_outbox
 from costlens.sources.tables import materialize, read_parquet_or_empty
+from costlens.streaming.day_store import days_since, last_batch, read_days
 from costlens.streaming.daily import billing_stream, merge_into_daily, read_daily_cost, run_until_caught_up
 
 COMPARISON_SCHEMA = T.StructType(
@@ -149,6 +150,29 @@ def comparison_history_merge(spark: SparkSession, billing: DataFrame, root: str)
     return read_comparison(spark, comparison_path).join(F.broadcast(present), "report_date", "left_semi")
 
 
+def merge_stored_days(spark: SparkSession, days_path: str, schema: T.StructType, root: str) -> DataFrame:
+    """Bring the stored comparison up to date with the billing export stored by usage day; returns it.
+
+    Only report days that newly stored rows bear on are computed anew, and only
+    their days and the ones before are read. The batch reached is recorded last,
+    so a merge that stopped half way is done again.
+    """
+    comparison_path, merged_path = store_paths(root)[1], f"{root.rstrip('/')}/merged"
+    merged = read_parquet_or_empty(spark, merged_path, "batch long").agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
+    latest = last_batch(spark, days_path)
+    changed = days_since(spark, days_path, merged)
+    if changed:
+        affected = sorted({day + dt.timedelta(days=n) for day in changed for n in (0, 1)})
+        needed = sorted({day - dt.timedelta(days=n) for day in affected for n in (0, 1)})
+        items = nested_projection(read_days(spark, days_path, schema).where(F.col("usage_date").isin(needed)))
+        report_days = spark.createDataFrame([(day,) for day in affected], "report_date date")
+        fresh = comparison_exact(items, affected[0], affected[-1], report_days=report_days)
+        _replace_days(fresh.select(*COMPARISON_SCHEMA.names), comparison_path, "report_date")
+    if latest > merged:
+        spark.createDataFrame([(latest,)], "batch long").coalesce(1).write.mode("append").parquet(merged_path)
+    return read_comparison(spark, comparison_path)
+
+
 def _replace_days(rows: DataFrame, path: str, day: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path)
 

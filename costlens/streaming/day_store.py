@@ -47,10 +47,11 @@ def last_batch(spark: SparkSession, path: str) -> int:
     return read_parquet_or_empty(spark, f"{path}/complete", "batch long").agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
 
 
-def days_of_batch(spark: SparkSession, path: str, batch_id: int) -> list[dt.date]:
-    """The usage days that a batch brought rows for, from the folders' names."""
-    folders = read_parquet_or_empty(spark, f"{path}/rows", "usage_date date, batch long").where(F.col("batch") == batch_id)
-    return sorted(r["usage_date"] for r in folders.select("usage_date").distinct().collect())
+def days_since(spark: SparkSession, path: str, batch_id: int) -> list[dt.date]:
+    """The usage days that complete batches after ``batch_id`` brought rows for, from the folders' names."""
+    folders = read_parquet_or_empty(spark, f"{path}/rows", "usage_date date, batch long")
+    recent = folders.where((F.col("batch") > batch_id) & (F.col("batch") <= last_batch(spark, path)))
+    return sorted(r["usage_date"] for r in recent.where("usage_date is not null").select("usage_date").distinct().collect())
 
 
 def read_days(
@@ -133,7 +134,7 @@ def spend_limit_alerts(
         sums = rows.select(*[c.alias(k) for k, c in keys.items()], utc_instant(rows, "export_time").alias("export_time"), cost.alias("cost"))
         sums = sums.where("usage_date is not null").groupBy("usage_date", "project_id", "export_time")
         add_batch(sums.agg(F.sum("cost").cast(MONEY_SUM_TYPE).alias("cost")), batch_id, f"{path}/sums")
-        days = days_of_batch(spark, f"{path}/sums", batch_id)
+        days = days_since(spark, f"{path}/sums", batch_id - 1)
         touched = read_days(spark, f"{path}/sums", INSTANTS_DDL).where(F.col("usage_date").isin(days))
         found = limit_crossings(touched, limit)
         replace_days(found, days, f"{path}/alerts")

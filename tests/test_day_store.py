@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from costlens.plans.messages import cost_report_backfill
 from costlens.sources.billing import nested_projection
-from costlens.streaming import day_store
+from costlens.operators.compare import report_series
+from costlens.streaming import comparison, day_store
 
 DDL = ("project struct<id:string>, sku struct<description:string>, usage_start_time timestamp, cost double, "
        "export_time timestamp, labels array<struct<key:string,value:string>>")
@@ -66,7 +67,7 @@ def test_batch_run_again_adds_nothing(spark, scratch, monkeypatch):
     assert counted(day_store.read_days(spark, scratch, schema)) == counted(early)
     assert day_store.add_batch(late, 1, scratch)
     assert counted(day_store.read_days(spark, scratch, schema)) == counted(rows)
-    assert day_store.days_of_batch(spark, scratch, 0) == [dt.date(2026, 6, 1), dt.date(2026, 6, 2)]
+    assert day_store.days_since(spark, scratch, 0) == [dt.date(2026, 6, 3), dt.date(2026, 6, 4)]
 
 
 def test_report_reads_two_days_and_says_the_same(spark, scratch):
@@ -127,3 +128,23 @@ def test_late_credit_takes_an_alert_back(spark, scratch):
         counts.append([(r.alert_time.astimezone(dt.timezone.utc), r.lead_hours) for r in
                        day_store.spend_limit_alerts(spark, source, f"{scratch}/state", f"{scratch}/checkpoint").collect()])
     assert counts == [[(ts("2026-06-01 12:00:00"), 45)], [], [(ts("2026-07-09 00:00:00"), -855)]]
+
+
+def test_comparison_follows_the_store_day_by_day(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame(export_rows(5), DDL).withColumn("usage_date", F.to_date("usage_start_time"))
+    schema, read = rows.drop("usage_date").schema, []
+    compare_days = comparison.comparison_exact
+
+    def watched(items, *args, **kwargs):
+        read.append({r[0].split("usage_date=")[1][:10] for r in items.select(F.input_file_name()).distinct().collect()})
+        return compare_days(items, *args, **kwargs)
+
+    monkeypatch.setattr(comparison, "comparison_exact", watched)
+    landed = ["usage_date <= '2026-06-03' and cost > 0", "usage_date = '2026-06-04'", "usage_date <= '2026-06-03' and (cost <= 0 or cost is null)"]
+    for batch, part in enumerate(landed):
+        day_store.add_batch(rows.where(part), batch, f"{scratch}/days")
+        for _ in range(2):  # nothing is left to do the second time
+            found = comparison.merge_stored_days(spark, f"{scratch}/days", schema, f"{scratch}/comparison")
+    items = nested_projection(rows)
+    assert counted(found) == counted(report_series(items, dt.date(2026, 6, 1), dt.date(2026, 6, 5)).select(*found.columns))
+    assert len(read) == 3 and read[1] == {"2026-06-03", "2026-06-04"}
