@@ -216,3 +216,52 @@ def daily_spend_cube(billing: DataFrame) -> DataFrame:
         "usage_date", F.col("all_project_id").alias("all_projects"), "project_id", F.col("all_service_name").alias("all_services"),
         F.col("service_name").alias("service"), F.col("all_region").alias("all_regions"), "region", "rows", as_double("cost").alias("cost"),
     )
+
+
+def running_services(billing: DataFrame) -> DataFrame:
+    """Per project and SKU, the unbroken stretches of days with cost: their ends, cost and gap to the one before.
+
+    A day counts if its cost adds up to anything but zero, as for a report line.
+    ``running`` says whether a stretch reaches the latest usage day of the table.
+    """
+    daily = _with_day(billing).groupBy("project_id", F.col("sku.description").alias("sku"), "usage_date").agg(F.sum(money("cost")).alias("cost"))
+    latest = _with_day(billing).agg(F.max("usage_date")).first()[0]
+    pair = Window.partitionBy("project_id", "sku").orderBy("usage_date")
+    # Days in a row and their places in a row differ by the same date all along a stretch.
+    start = F.date_sub("usage_date", F.row_number().over(pair))
+    stretches = daily.where("cost != 0").withColumn("start", start).groupBy("project_id", "sku", "start").agg(
+        F.min("usage_date").alias("first_day"), F.max("usage_date").alias("last_day"), F.count("*").alias("days"), as_double(F.sum("cost")).alias("cost")
+    )
+    before = F.lag("last_day").over(Window.partitionBy("project_id", "sku").orderBy("first_day"))
+    gaps = stretches.withColumn("gap_days", (F.datediff("first_day", before) - 1).cast("long"))
+    return gaps.select(
+        "project_id", "sku", "first_day", "last_day", "days", "cost", "gap_days", (F.col("last_day") == F.lit(latest)).alias("running")
+    )
+
+
+def spread_daily_cost(billing: DataFrame) -> DataFrame:
+    """Per usage day and project, cost as the report books it beside cost spread over the time it covers.
+
+    A row's days take their parts as differences of running parts, the last of
+    which is the whole cost, so nothing is lost in rounding. Usage that ends at
+    midnight does not reach the new day.
+    """
+    rows = _with_day(billing).select(
+        "project_id", "usage_date", _or_zero(money("cost")).alias("cost"),
+        F.unix_micros(utc_instant(billing, "usage_start_time")).alias("start"), F.unix_micros(utc_instant(billing, "usage_end_time")).alias("end"),
+    )
+    last_day = F.when(F.col("end") > F.col("start"), usage_date(F.timestamp_micros(F.col("end") - 1))).otherwise(F.col("usage_date"))
+    parts = rows.withColumns({"first_day": F.col("usage_date"), "last_day": last_day})
+    parts = parts.withColumn("usage_date", F.explode(F.sequence("first_day", "last_day")))
+
+    def until(day: Column) -> Column:
+        """The cost of the time before ``day``."""
+        passed = F.unix_micros(day_start(day)) - F.col("start")
+        partly = as_double("cost") * passed / F.greatest(F.col("end") - F.col("start"), F.lit(1))
+        return F.when(day <= F.col("first_day"), F.lit(0)).when(day > F.col("last_day"), F.col("cost")).otherwise(partly.cast(MONEY_SUM_TYPE))
+
+    share = (until(F.date_add("usage_date", 1)) - until(F.col("usage_date"))).cast(MONEY_SUM_TYPE)
+    reported = F.when(F.col("usage_date") == F.col("first_day"), F.col("cost"))
+    return parts.groupBy("usage_date", "project_id").agg(
+        as_double(_or_zero(F.sum(reported))).alias("reported_cost"), as_double(F.sum(share)).alias("spread_cost")
+    )

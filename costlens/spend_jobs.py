@@ -161,3 +161,38 @@ alerts AS (
 SELECT usage_date, project_id, alert_time, CAST(at_alert AS DOUBLE) AS cost_at_alert, CAST(final AS DOUBLE) AS final_cost,
   CAST(floor(epoch_us(usage_date + INTERVAL 57 HOUR - timezone('UTC', alert_time)) / 3600000000) AS BIGINT) AS lead_hours
 FROM alerts"""
+
+
+def running_services_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The unbroken stretches of days on which each project paid for a SKU, and whether they still go on."""
+    return spending.running_services(billing(spark, tables_dir))
+
+
+RUNNING_SERVICES_SQL = EXPORT_SQL + """, days AS (
+  SELECT project_id, sku.description AS sku, usage_date, sum(money) AS cost FROM export GROUP BY ALL HAVING sum(money) <> 0),
+marked AS (
+  SELECT *, lag(usage_date) OVER pair IS DISTINCT FROM usage_date - 1 AS starts FROM days WINDOW pair AS (PARTITION BY project_id, sku ORDER BY usage_date)),
+numbered AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY project_id, sku ORDER BY usage_date) AS stretch FROM marked),
+stretches AS (
+  SELECT project_id, sku, stretch, min(usage_date) AS first_day, max(usage_date) AS last_day, count(*) AS days, CAST(sum(cost) AS DOUBLE) AS cost
+  FROM numbered GROUP BY ALL)
+SELECT project_id, sku, first_day, last_day, days, cost,
+  first_day - lag(last_day) OVER (PARTITION BY project_id, sku ORDER BY first_day) - 1 AS gap_days,
+  last_day = (SELECT max(usage_date) FROM export) AS running
+FROM stretches"""
+
+
+def spread_daily_cost_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's cost by project as reported, and spread over the time that usage took."""
+    return spending.spread_daily_cost(billing(spark, tables_dir))
+
+
+SPREAD_DAILY_COST_SQL = EXPORT_SQL + """, timed AS (
+  SELECT project_id, usage_date AS first_day, money, epoch_us(usage_start_time) AS t0, epoch_us(usage_end_time) AS t1 FROM export),
+cut AS (
+  SELECT *, CAST(unnest(generate_series(first_day, CASE WHEN t1 > t0 THEN CAST(make_timestamp(t1 - 1) AS DATE) ELSE first_day END, INTERVAL 1 DAY)) AS DATE) AS usage_date
+  FROM timed)
+SELECT usage_date, project_id, CAST(coalesce(sum(money) FILTER (WHERE usage_date = first_day), 0) AS DOUBLE) AS reported_cost,
+  sum(CAST(money AS DOUBLE) * CASE WHEN t1 > t0 THEN (least(t1, epoch_us(usage_date + INTERVAL 1 DAY)) - greatest(t0, epoch_us(CAST(usage_date AS TIMESTAMP)))) / (t1 - t0)
+      ELSE 1 END) AS spread_cost
+FROM cut GROUP BY usage_date, project_id"""

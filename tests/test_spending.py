@@ -8,7 +8,7 @@ from conftest import ts
 from costlens.operators import spending
 
 DDL = """project struct<id:string>, sku struct<id:string,description:string>, service struct<description:string>, location struct<region:string>,
-  usage struct<amount:double,unit:string>, labels array<struct<key:string,value:string>>, usage_start_time timestamp, export_time timestamp,
+  usage struct<amount:double,unit:string>, labels array<struct<key:string,value:string>>, usage_start_time timestamp, usage_end_time timestamp, export_time timestamp,
   cost double, cost_type string"""
 
 
@@ -16,10 +16,10 @@ def billing(spark, *rows):
     """Billing rows from dicts; what a dict leaves out has a plain value."""
     made = []
     for row in rows:
-        r = {"project": "p", "sku": "cpu", "service": "vm", "region": "eu", "amount": 1.0, "unit": "h", "labels": [], "exported": None, "type": "regular"} | row
+        r = {"project": "p", "sku": "cpu", "service": "vm", "region": "eu", "amount": 1.0, "unit": "h", "labels": [], "exported": None, "until": None, "type": "regular"} | row
         used = ts(r["at"] if " " in r["at"] else r["at"] + " 10:00:00")
         exported = ts(r["exported"]) if r["exported"] else used
-        made.append(((r["project"],), (r["sku"], r["sku"]), (r["service"],), (r["region"],), (r["amount"], r["unit"]), r["labels"], used, exported, r["cost"], r["type"]))
+        made.append(((r["project"],), (r["sku"], r["sku"]), (r["service"],), (r["region"],), (r["amount"], r["unit"]), r["labels"], used, ts(r["until"]) if r["until"] else used, exported, r["cost"], r["type"]))
     return spark.createDataFrame(made, DDL)
 
 
@@ -90,3 +90,20 @@ def test_cube_tells_totals_from_missing_values(spark):
     assert by_key[False, "p", False, "vm", False, "eu"] == (1, 1.0)
     for flags in {k[::2] for k in by_key}:
         assert sum(n for k, (n, _) in by_key.items() if k[::2] == flags) == 3
+
+
+def test_stretches_end_where_a_day_costs_nothing(spark):
+    costs = {"2026-06-01": 1.0, "2026-06-02": 2.0, "2026-06-03": 0.0, "2026-06-05": 4.0, "2026-06-06": -1.0}
+    rows = [{"at": d, "cost": c} for d, c in costs.items()] + [{"at": "2026-06-02", "cost": 3.0, "project": None}, {"at": "2026-06-01", "cost": None, "sku": "x"}]
+    found = sorted((tuple(r) for r in spending.running_services(billing(spark, *rows)).collect()), key=str)
+    assert found == sorted([
+        ("p", "cpu", day("2026-06-01"), day("2026-06-02"), 2, 3.0, None, False), ("p", "cpu", day("2026-06-05"), day("2026-06-06"), 2, 3.0, 2, True),
+        (None, "cpu", day("2026-06-02"), day("2026-06-02"), 1, 3.0, None, False),
+    ], key=str)
+
+
+def test_cost_is_spread_over_the_time_it_covers(spark):
+    rows = [{"at": "2026-06-01 18:00:00", "until": "2026-06-03 06:00:00", "cost": 36.0}, {"at": "2026-06-02 00:00:00", "until": "2026-06-03 00:00:00", "cost": 1.0},
+            {"at": "2026-06-05 12:00:00", "until": "2026-06-05 11:00:00", "cost": 2.0}, {"at": "2026-06-05 23:00:00", "until": "2026-06-06 01:00:00", "cost": None}]
+    found = {r.usage_date.day: (r.reported_cost, r.spread_cost) for r in spending.spread_daily_cost(billing(spark, *rows)).collect()}
+    assert found == {1: (36.0, 6.0), 2: (1.0, 25.0), 3: (0.0, 6.0), 5: (2.0, 2.0), 6: (0.0, 0.0)}
