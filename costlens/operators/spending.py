@@ -265,3 +265,75 @@ def spread_daily_cost(billing: DataFrame) -> DataFrame:
     return parts.groupBy("usage_date", "project_id").agg(
         as_double(_or_zero(F.sum(reported))).alias("reported_cost"), as_double(F.sum(share)).alias("spread_cost")
     )
+
+
+def next_morning_estimate(billing: DataFrame, history_days: int = 28) -> DataFrame:
+    """Per usage day, its full cost as it can be estimated at 09:00 UTC on the next day, beside the final cost.
+
+    What has landed by then is scaled up by the part that usually has: over the
+    days before, cost exported by each day's own next morning out of all cost
+    exported so far. ``landed`` is the first usage day whose next morning comes after a
+    row's export. Cost is added up by usage day and ``landed`` first; these few
+    sums are then sent to every later day that learns from them.
+    """
+    shifted = F.timestamp_micros(F.unix_micros(utc_instant(billing, "export_time")) - RUN_HOUR_UTC * 3_600_000_000)
+    rows = _with_day(billing.withColumn("_landed", usage_date(shifted)))
+    last = F.date_add("usage_date", history_days)
+    landed = F.least(F.greatest("_landed", "usage_date"), F.date_add(last, 1))
+    sums = rows.groupBy("usage_date", landed.alias("landed")).agg(_or_zero(F.sum(money("cost"))).alias("cost"))
+    start = F.greatest("landed", F.date_add("usage_date", 1))
+    later = F.when(start <= last, F.sequence(start, F.greatest(start, last))).otherwise(F.array().cast("array<date>"))
+    in_time = F.when(F.col("landed") == F.col("usage_date"), F.col("cost"))
+    sent = sums.select("cost", in_time.alias("in_time"), F.posexplode(F.concat(F.array("usage_date"), later)).alias("place", "usage_date"))
+
+    def total(column: str, own: bool) -> Column:
+        return F.sum(F.when((F.col("place") == 0) == F.lit(own), F.col(column)))
+
+    days = sent.groupBy("usage_date").agg(
+        total("in_time", True).alias("seen"), total("cost", True).alias("final"), total("in_time", False).alias("prompt"), total("cost", False).alias("known")
+    ).where("final is not null")
+    share = F.when((F.col("prompt") > 0) & (F.col("known") > 0), as_double("prompt") / as_double("known"))
+    seen = as_double(_or_zero(F.col("seen")))
+    return days.select("usage_date", seen.alias("seen_cost"), share.alias("usual_share"), (seen / share).alias("estimate"), as_double("final").alias("final_cost"))
+
+
+def cost_level_shifts(billing: DataFrame, first_day: dt.date | None = None, last_day: dt.date | None = None, shortest: int = 7) -> DataFrame:
+    """Per project, the day that best cuts its daily cost into two levels, with the mean cost before and after.
+
+    Days without rows cost 0, and neither part is shorter than ``shortest`` days.
+    The best cut leaves the least squared distance from the parts' means, the
+    earliest of equals; ``explained`` is the part of the squared distance from
+    the overall mean that it removes. Projects whose cost never changes are left out.
+    """
+    dated = _with_day(billing)
+    if first_day is None or last_day is None:
+        low, high = dated.agg(F.min("usage_date"), F.max("usage_date")).first()
+        first_day, last_day = first_day or low, last_day or high
+    span = [F.lit(day).cast("date") for day in (first_day, last_day)]
+    daily = dated.where(F.col("usage_date").between(*span)).groupBy("project_id", "usage_date").agg(F.sum(money("cost")).alias("cost"))
+    days = F.when(span[0] <= span[1], F.sequence(span[0], F.greatest(*span)))
+    calendar = daily.select("project_id").distinct().select("project_id", F.explode(days).alias("usage_date"), F.lit(None).cast(MONEY_SUM_TYPE).alias("cost"))
+    filled = daily.unionByName(calendar).groupBy("project_id", "usage_date").agg(_or_zero(F.sum("cost")).alias("cost"))
+
+    project = Window.partitionBy("project_id")
+    earlier = project.orderBy("usage_date").rowsBetween(Window.unboundedPreceding, -1)
+    series = filled.select(
+        "project_id", "usage_date", "cost", F.count("*").over(earlier).alias("n_before"), F.sum("cost").over(earlier).alias("sum_before"),
+        F.count("*").over(project).alias("n"), F.sum("cost").over(project).alias("total"),
+    )
+    n_after = F.col("n") - F.col("n_before")
+    before = as_double("sum_before") / F.nullif("n_before", F.lit(0))
+    after = as_double(F.col("total") - F.col("sum_before")) / n_after
+    allowed = (F.col("n_before") >= max(shortest, 1)) & (n_after >= max(shortest, 1))
+    removed = F.when(allowed, (before - after) ** 2 * F.col("n_before") * n_after / F.col("n"))
+    spread = F.sum((as_double("cost") - as_double("total") / F.col("n")) ** 2).over(project)
+    changes = F.min("cost").over(project) < F.max("cost").over(project)
+    cuts = series.select("project_id", "usage_date", before.alias("before"), after.alias("after"), removed.alias("removed"), spread.alias("spread"), changes.alias("changes"))
+    cuts = cuts.where("changes and removed is not null").withColumn("explained", F.col("removed") / F.col("spread"))
+    # Rounded, so that equal cuts stay equal however their sums were rounded.
+    best = F.max_by(F.struct("usage_date", "before", "after", "explained"), F.struct(F.round("explained", 12), -F.unix_date("usage_date")))
+    found = cuts.groupBy("project_id").agg(best.alias("best"))
+    return found.select(
+        "project_id", F.col("best.usage_date").alias("shift_date"), F.col("best.before").alias("mean_before"),
+        F.col("best.after").alias("mean_after"), F.col("best.explained").alias("explained"),
+    )

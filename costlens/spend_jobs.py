@@ -196,3 +196,47 @@ SELECT usage_date, project_id, CAST(coalesce(sum(money) FILTER (WHERE usage_date
   sum(CAST(money AS DOUBLE) * CASE WHEN t1 > t0 THEN (least(t1, epoch_us(usage_date + INTERVAL 1 DAY)) - greatest(t0, epoch_us(CAST(usage_date AS TIMESTAMP)))) / (t1 - t0)
       ELSE 1 END) AS spread_cost
 FROM cut GROUP BY usage_date, project_id"""
+
+
+def next_morning_estimate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's cost as it could be estimated the next morning, a day before the report, beside the final cost."""
+    return spending.next_morning_estimate(billing(spark, tables_dir))
+
+
+NEXT_MORNING_ESTIMATE_SQL = EXPORT_SQL + """, timed AS (
+  SELECT usage_date, money, timezone('UTC', export_time) AS exported, usage_date + INTERVAL 33 HOUR AS morning FROM export),
+days AS (
+  SELECT usage_date, any_value(morning) AS morning, coalesce(sum(money) FILTER (WHERE exported < morning), 0) AS seen, sum(money) AS final
+  FROM timed WHERE usage_date IS NOT NULL GROUP BY usage_date),
+shares AS (
+  SELECT d.usage_date, sum(t.money) FILTER (WHERE t.exported < t.morning) AS prompt, sum(t.money) AS known
+  FROM days d JOIN timed t ON t.usage_date BETWEEN d.usage_date - 28 AND d.usage_date - 1 AND t.exported < d.morning GROUP BY d.usage_date),
+rated AS (SELECT usage_date, CASE WHEN prompt > 0 AND known > 0 THEN CAST(prompt AS DOUBLE) / CAST(known AS DOUBLE) END AS usual_share FROM shares)
+SELECT usage_date, CAST(seen AS DOUBLE) AS seen_cost, usual_share, CAST(seen AS DOUBLE) / usual_share AS estimate, CAST(final AS DOUBLE) AS final_cost
+FROM days LEFT JOIN rated USING (usage_date)"""
+
+
+def cost_level_shifts_job(
+    spark: SparkSession, tables_dir: str, first_day: dt.date | None = None, last_day: dt.date | None = None, shortest: int = 7
+) -> DataFrame:
+    """The day each project's daily cost moved lastingly to another level, which a day-over-day report shows only once."""
+    return spending.cost_level_shifts(billing(spark, tables_dir), first_day, last_day, shortest)
+
+
+COST_LEVEL_SHIFTS_SQL = EXPORT_SQL + """, days AS (
+  SELECT CAST(unnest(generate_series(min(usage_date), max(usage_date), INTERVAL 1 DAY)) AS DATE) AS usage_date FROM export),
+daily AS (SELECT project_id, usage_date, sum(money) AS cost FROM export GROUP BY ALL),
+series AS (
+  SELECT p.project_id, d.usage_date, CAST(coalesce(c.cost, 0) AS DOUBLE) AS cost
+  FROM (SELECT DISTINCT project_id FROM export) p CROSS JOIN days d
+  LEFT JOIN daily c ON c.project_id IS NOT DISTINCT FROM p.project_id AND c.usage_date = d.usage_date),
+cuts AS (
+  SELECT a.project_id, a.usage_date AS shift_date, avg(b.cost) FILTER (WHERE b.usage_date < a.usage_date) AS mean_before,
+         avg(b.cost) FILTER (WHERE b.usage_date >= a.usage_date) AS mean_after,
+         1 - (var_pop(b.cost) FILTER (WHERE b.usage_date < a.usage_date) * count(*) FILTER (WHERE b.usage_date < a.usage_date)
+              + var_pop(b.cost) FILTER (WHERE b.usage_date >= a.usage_date) * count(*) FILTER (WHERE b.usage_date >= a.usage_date))
+             / (var_pop(b.cost) * count(*)) AS explained
+  FROM series a JOIN series b ON a.project_id IS NOT DISTINCT FROM b.project_id
+  GROUP BY a.project_id, a.usage_date
+  HAVING count(*) FILTER (WHERE b.usage_date < a.usage_date) >= 7 AND count(*) FILTER (WHERE b.usage_date >= a.usage_date) >= 7 AND min(b.cost) < max(b.cost))
+SELECT * FROM cuts QUALIFY row_number() OVER (PARTITION BY project_id ORDER BY round(explained, 12) DESC, shift_date) = 1"""

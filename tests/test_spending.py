@@ -107,3 +107,37 @@ def test_cost_is_spread_over_the_time_it_covers(spark):
             {"at": "2026-06-05 12:00:00", "until": "2026-06-05 11:00:00", "cost": 2.0}, {"at": "2026-06-05 23:00:00", "until": "2026-06-06 01:00:00", "cost": None}]
     found = {r.usage_date.day: (r.reported_cost, r.spread_cost) for r in spending.spread_daily_cost(billing(spark, *rows)).collect()}
     assert found == {1: (36.0, 6.0), 2: (1.0, 25.0), 3: (0.0, 6.0), 5: (2.0, 2.0), 6: (0.0, 0.0)}
+
+
+def test_estimate_knows_only_what_had_landed(spark):
+    rows = [
+        {"at": "2026-06-01", "cost": 60.0, "exported": "2026-06-02 08:59:59"},
+        {"at": "2026-06-01", "cost": 20.0, "exported": "2026-06-02 09:00:00"},  # a moment late for its own morning
+        {"at": "2026-06-01", "cost": 40.0, "exported": "2026-06-03 09:00:00"},  # too late for the next day to learn from
+        {"at": "2026-06-02", "cost": 30.0, "exported": "2026-06-02 12:00:00"},
+        {"at": "2026-06-02", "cost": None, "exported": "2026-06-02 12:00:00"},
+        {"at": "2026-06-29", "cost": 9.0, "exported": "2026-07-20 00:00:00"},
+        {"at": "2026-06-30", "cost": 6.0, "exported": "2026-06-30 12:00:00"},
+        {"at": "2026-07-01", "cost": 6.0, "exported": "2026-07-01 12:00:00"},
+    ]
+    found = {r.usage_date: tuple(r)[1:] for r in spending.next_morning_estimate(billing(spark, *rows)).collect()}
+    assert found == {
+        day("2026-06-01"): (60.0, None, None, 120.0),
+        day("2026-06-02"): (30.0, 0.75, 40.0, 30.0),
+        day("2026-06-29"): (0.0, 0.6, 0.0, 9.0),  # June 1 is 28 days before: 90 of 150
+        day("2026-06-30"): (6.0, 1.0, 6.0, 6.0),  # only June 2 is left
+        day("2026-07-01"): (6.0, 1.0, 6.0, 6.0),
+    }
+
+
+def test_level_shift_is_the_best_cut(spark):
+    rows = [{"at": f"2026-06-{d:02}", "cost": 10.0 if d < 9 else 30.0} for d in range(1, 17)]
+    rows += [{"at": f"2026-06-{d:02}", "cost": 5.0, "project": "flat"} for d in range(1, 17)]
+    rows += [{"at": "2026-06-08", "cost": 16.0, "project": None}, {"at": "2026-06-09", "cost": 16.0, "project": None}]
+    export = billing(spark, *rows)
+    found = {r.project_id: tuple(r)[1:] for r in spending.cost_level_shifts(export).collect()}
+    assert set(found) == {"p", None}
+    assert found["p"] == (day("2026-06-09"), 10.0, 30.0, pytest.approx(1.0))
+    # Cuts after 7 and after 9 days are equally good; the earlier one counts.
+    assert found[None] == (day("2026-06-08"), 0.0, pytest.approx(32 / 9), pytest.approx((32 / 9) ** 2 * 7 * 9 / 16 / 448))
+    assert spending.cost_level_shifts(export, day("2026-06-01"), day("2026-06-13")).count() == 0
