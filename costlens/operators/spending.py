@@ -337,3 +337,33 @@ def cost_level_shifts(billing: DataFrame, first_day: dt.date | None = None, last
         "project_id", F.col("best.usage_date").alias("shift_date"), F.col("best.before").alias("mean_before"),
         F.col("best.after").alias("mean_after"), F.col("best.explained").alias("explained"),
     )
+
+
+def commitment_plan(billing: DataFrame, catalog: DataFrame, discount: float = 0.3) -> DataFrame:
+    """Per SKU, the hourly usage to commit to in advance at a discount, with the cost of all hours without and with it.
+
+    A commitment is paid for in every hour of the table's span; usage above it
+    costs list price. One more unit pays as long as more than ``1 - discount``
+    of the hours use it, so the best commitment is an hour's usage or nothing.
+    Usage counts if the price list sells the SKU in the same unit.
+    """
+    hour = F.floor(F.unix_micros(utc_instant(billing, "usage_start_time")) / 3_600_000_000)
+    rows = billing.select(F.col("sku.id").alias("sku_id"), F.col("usage.unit").alias("usage_unit"), F.col("usage.amount").cast(MONEY_SUM_TYPE).alias("amount"), hour.alias("hour"))
+    low, high = rows.agg(F.min("hour"), F.max("hour")).first()
+    hours = 0 if low is None else high - low + 1
+    worth_it = round((1 - discount) * hours, 6)
+
+    hourly = rows.where("hour is not null").groupBy("sku_id", "usage_unit", "hour").agg(_or_zero(F.sum("amount")).alias("total"))
+    sold = hourly.join(catalog.where("not retired").select("sku_id", "usage_unit", "unit_price"), ["sku_id", "usage_unit"])
+    used = sold.select("sku_id", "unit_price", F.greatest(as_double("total"), F.lit(0.0)).alias("used"))
+    sku = Window.partitionBy("sku_id")
+    more = F.rank().over(sku.orderBy(F.desc("used"))) - 1  # hours with more usage than this one
+    level = F.min(F.when(F.col("more") <= worth_it, F.col("used"))).over(sku)
+    busy = F.count_if(F.col("used") > 0).over(sku)
+    needless = (busy <= worth_it) | (F.col("unit_price") == 0)
+    planned = used.withColumn("more", more).withColumn("committed", F.when(needless, 0.0).otherwise(level))
+    above = F.sum(F.greatest(F.col("used") - F.col("committed"), F.lit(0.0)))
+    costs = planned.groupBy("sku_id", "unit_price", "committed").agg(F.sum("used").alias("all"), above.alias("above"))
+    list_cost = F.col("unit_price") * F.col("all")
+    plan_cost = F.col("unit_price") * ((1 - discount) * hours * F.col("committed") + F.col("above"))
+    return costs.select("sku_id", "committed", list_cost.alias("list_cost"), F.least(plan_cost, list_cost).alias("plan_cost"))

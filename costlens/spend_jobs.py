@@ -240,3 +240,24 @@ cuts AS (
   GROUP BY a.project_id, a.usage_date
   HAVING count(*) FILTER (WHERE b.usage_date < a.usage_date) >= 7 AND count(*) FILTER (WHERE b.usage_date >= a.usage_date) >= 7 AND min(b.cost) < max(b.cost))
 SELECT * FROM cuts QUALIFY row_number() OVER (PARTITION BY project_id ORDER BY round(explained, 12) DESC, shift_date) = 1"""
+
+
+def commitment_plan_job(spark: SparkSession, tables_dir: str, discount: float = 0.3) -> DataFrame:
+    """The steady hourly usage of each SKU worth committing to at a discount, and what it would have cost."""
+    return spending.commitment_plan(billing(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "sku_catalog")), discount)
+
+
+# Tries every hour's usage as the commitment, at 30 % discount.
+COMMITMENT_PLAN_SQL = """WITH span AS (
+  SELECT date_diff('hour', date_trunc('hour', min(usage_start_time)), date_trunc('hour', max(usage_start_time))) + 1 AS hours FROM billing_export),
+hourly AS (
+  SELECT e.sku.id AS sku_id, unit_price, date_trunc('hour', usage_start_time) AS hour, greatest(sum(coalesce(e.usage.amount, 0)), 0) AS used
+  FROM billing_export e JOIN sku_catalog c ON e.sku.id = c.sku_id AND e.usage.unit = c.usage_unit AND NOT c.retired GROUP BY ALL),
+levels AS (SELECT DISTINCT sku_id, used AS level FROM hourly UNION SELECT sku_id, 0 FROM hourly),
+costs AS (
+  SELECT sku_id, level, any_value(unit_price) * (0.7 * level * any_value(hours) + sum(greatest(used - level, 0))) AS cost,
+         any_value(unit_price) * sum(used) AS list_cost
+  FROM levels JOIN hourly USING (sku_id) CROSS JOIN span GROUP BY sku_id, level),
+tried AS (SELECT sku_id, level, list_cost, CASE WHEN level = 0 THEN list_cost ELSE cost END AS cost FROM costs)
+SELECT sku_id, level AS committed, list_cost, cost AS plan_cost
+FROM tried QUALIFY row_number() OVER (PARTITION BY sku_id ORDER BY round(cost, 9), level) = 1"""

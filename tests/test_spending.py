@@ -141,3 +141,20 @@ def test_level_shift_is_the_best_cut(spark):
     # Cuts after 7 and after 9 days are equally good; the earlier one counts.
     assert found[None] == (day("2026-06-08"), 0.0, pytest.approx(32 / 9), pytest.approx((32 / 9) ** 2 * 7 * 9 / 16 / 448))
     assert spending.cost_level_shifts(export, day("2026-06-01"), day("2026-06-13")).count() == 0
+
+
+def test_commitment_is_paid_in_every_hour(spark):
+    def used(sku, hour, amount, **more):
+        return {"sku": sku, "at": f"2026-06-01 {hour:02}:30:00", "amount": amount, "cost": 1.0, **more}
+
+    rows = [used("steady", h, 4.0 if h < 8 else 10.0) for h in range(10)]
+    rows += [used("steady", 9, 5.0, project="q"), used("steady", 9, 99.0, unit="GB"), used("steady", 9, None)]
+    rows += [used("rare", h, 6.0) for h in range(7)] + [used("gone", 1, 6.0), used("unknown", 1, 6.0), used("free", 1, 6.0)]
+    listed = [("steady", "h", 2.0, False), ("rare", "h", 1.0, False), ("gone", "h", 1.0, True), ("free", "h", 0.0, False)]
+    catalog = spark.createDataFrame(listed, "sku_id string, usage_unit string, unit_price double, retired boolean")
+    found = {r.sku_id: tuple(r)[1:] for r in spending.commitment_plan(billing(spark, *rows), catalog).collect()}
+    assert found == {
+        "steady": (4.0, 2 * 57.0, pytest.approx(2 * (0.7 * 4 * 10 + 6 + 11))),
+        "rare": (0.0, 42.0, 42.0),  # used in 7 of 10 hours: a commitment costs just as much
+        "free": (0.0, 0.0, 0.0),
+    }
