@@ -9,9 +9,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from costlens.jobs import billing, table_path, work_folder
-from costlens.operators import spending
+from costlens.operators import repair, spending
 from costlens.streaming import day_store
 
 # The raw export with its UTC usage day, project and exact money.
@@ -261,3 +262,21 @@ costs AS (
 tried AS (SELECT sku_id, level, list_cost, CASE WHEN level = 0 THEN list_cost ELSE cost END AS cost FROM costs)
 SELECT sku_id, level AS committed, list_cost, cost AS plan_cost
 FROM tried QUALIFY row_number() OVER (PARTITION BY sku_id ORDER BY round(cost, 9), level) = 1"""
+
+
+def billing_export_repair_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The mended export, usable rows and others, after writing both as tables to a new folder."""
+    raw = spark.read.parquet(table_path(tables_dir, "billing_export"))
+    catalog = spark.read.parquet(table_path(tables_dir, "sku_catalog"))
+    rows = repair.repair_export(raw, catalog, folder or work_folder(spark, "repaired-export"))
+    return rows.select(
+        F.col("project.id").alias("project_id"), F.col("sku.description").alias("sku"), "usage_start_time", "cost", (F.col("reason") == repair.USABLE).alias("usable")
+    )
+
+
+BILLING_EXPORT_REPAIR_SQL = """WITH rows AS (SELECT DISTINCT * FROM billing_export),
+known AS (SELECT project.number AS number, min(project.id) AS id FROM billing_export WHERE project.number IS NOT NULL GROUP BY ALL HAVING count(DISTINCT project.id) = 1),
+mended AS (
+  SELECT coalesce(r.project.id, k.id) AS project_id, CASE WHEN c.sku_id IS NULL THEN r.sku.description ELSE c.sku_description END AS sku, usage_start_time, cost
+  FROM rows r LEFT JOIN known k ON r.project.number = k.number LEFT JOIN sku_catalog c ON r.sku.id = c.sku_id)
+SELECT *, sku IS NOT NULL AND cost IS NOT NULL AS usable FROM mended"""
