@@ -83,7 +83,7 @@ def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return report.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        base_failed.alias("base_failed"), (~base_failed & F.col("broken_rule").isNull()).alias("kept"), "broken_rule",
+        base_failed.alias("base_failed"), (~base_failed & F.col("broken_rule").isNull()).alias("kept"),
     )
 
 

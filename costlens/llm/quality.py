@@ -84,15 +84,17 @@ def rule_order(sample: DataFrame, rules: Mapping[str, Rule] = RULES) -> list[str
 
 
 def first_broken_rule(
-    docs: DataFrame, measures: Mapping[str, Column], rules: Mapping[str, Rule] = RULES, sample_share: float = 0.005
+    docs: DataFrame, measures: Mapping[str, Column], rules: Mapping[str, Rule] = RULES, sample_rows: int = 1000
 ) -> Column:
     """The name of the first rule, in cascade order, that a row of ``docs`` breaks; null if it breaks none.
 
-    The order comes from a random ``sample_share`` of ``docs``. ``measures`` are
+    The order comes from about ``sample_rows`` random rows of ``docs``, however
+    many there are, and decides only how fast the rules run. ``measures`` are
     columns or expressions: given as expressions, each is evaluated only for
     texts that reach a rule that needs it.
     """
-    order = rule_order(written(docs.select("text").sample(sample_share, seed=7), "quality-sample"), rules)
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    order = rule_order(written(docs.select("text").sample(share, seed=7), "quality-sample"), rules)
     return F.coalesce(*[F.when(rules[name](measures), F.lit(name)) for name in order])
 
 
