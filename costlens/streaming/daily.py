@@ -39,6 +39,16 @@ DAILY_SCHEMA = T.StructType(
     ]
 )
 
+MONITOR_SCHEMA = T.StructType(
+    [
+        T.StructField("rows_total", T.LongType()),
+        T.StructField("late_rows", T.LongType()),
+        T.StructField("late_cost", T.DecimalType(38, 15)),
+        T.StructField("max_delay_hours", T.LongType()),
+        T.StructField("usage_date", T.DateType()),
+    ]
+)
+
 
 def billing_stream(
     spark: SparkSession, source_path: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
@@ -171,8 +181,8 @@ def late_row_monitor(
     """Per usage day, rows and cost that landed after the day's scheduled report run.
 
     A streaming aggregation keyed by usage day (state grows by one small row per
-    calendar day, and is checkpointed); after each micro-batch the complete
-    result replaces the monitor table's day partitions.
+    calendar day, and is checkpointed); each micro-batch replaces the monitor
+    table's partitions of the days it brought rows for, and no others.
     """
     stream = billing_stream(spark, source_path, fmt, max_files_per_trigger)
     rows = nested_projection(stream, keep=("export_time",)).withColumn("usage_date", usage_date("usage_start_time"))
@@ -191,8 +201,6 @@ def late_row_monitor(
     )
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        # Every day present so far is in the complete result, so each day's
-        # partition is replaced and no day is ever lost.
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -200,11 +208,8 @@ def late_row_monitor(
             .parquet(table_path)
         )
 
-    run_until_caught_up(counts, batch, checkpoint, output_mode="complete")
-    monitor_schema = (
-        "rows_total bigint, late_rows bigint, late_cost decimal(38,15), max_delay_hours bigint, usage_date date"
-    )
-    return spark.read.schema(monitor_schema).parquet(table_path).select(
+    run_until_caught_up(counts, batch, checkpoint, output_mode="update")
+    return read_parquet_or_empty(spark, table_path, MONITOR_SCHEMA).select(
         "usage_date",
         F.col("rows_total").cast("long"),
         F.col("late_rows").cast("long"),
