@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +13,8 @@ from pyspark.sql import functions as F
 ROW_KEY = "_row_key"
 SPACES = "[\\x20\\x09-\\x0D]+"
 
+_temporary: ContextVar[str | None] = ContextVar("temporary", default=None)
+
 
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space; none for a null text."""
@@ -26,11 +31,29 @@ def shared_folder(spark: SparkSession, name: str) -> str:
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` computed once, kept as Parquet in the shared folder and read back."""
-    path = shared_folder(df.sparkSession, name)
+    folder = _temporary.get()
+    path = f"{folder}/{name}-{uuid.uuid4().hex}" if folder else shared_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes the intermediate tables that operators write inside this block when it ends.
+
+    Results are computed when they are used, so write them elsewhere before that.
+    Blocks may be nested.
+    """
+    path = shared_folder(spark, "temporary")
+    outer = _temporary.set(path)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def with_row_key(df: DataFrame) -> DataFrame:
     """``df`` written with a number of its own for each row, for tables whose ids may be missing or repeated."""
     return written(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-rows")

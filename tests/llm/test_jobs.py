@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from costlens.llm import jobs
+from costlens.llm.common import temporary_tables
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ITEM = (
@@ -195,3 +196,15 @@ def test_pipeline_encodes_what_it_mixed(spark, tables, library):
         assert row["n_tokens"] == len(library.encode(texts[row["doc_id"]], add_special_tokens=False).ids) + 1
         start += row["n_tokens"]
     assert start > 0
+
+
+def test_intermediate_tables_are_removed_once_the_result_is_written(spark, tables):
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = Path(base.removeprefix("file:"))
+    before, folder = set(os.listdir(base)), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with temporary_tables(spark):
+        jobs.near_duplicates_job(spark, tables).write.parquet(f"{folder}/groups")
+        (made,) = set(os.listdir(base)) - before
+        assert len(os.listdir(base / made)) > 3
+    assert set(os.listdir(base)) == before
+    assert spark.read.parquet(f"{folder}/groups").count() == len(DOCS)
