@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, tables_dir) and returns what the next one reads.
 ``run`` writes every stage's result to the shared checkpoint folder, so a stage
-is never computed twice and a lost executor costs only its own tasks.
+is never computed twice and a lost executor costs only its own tasks. Tables that
+a stage needs only on the way are removed once its result is written.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from costlens.llm import decontamination, jobs, mixing, quality, simhash
-from costlens.llm.common import written
+from costlens.llm.common import shared_folder, temporary_tables
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -51,5 +52,9 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table."""
     docs = jobs.table(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, tables_dir), name)
+        path = shared_folder(spark, name)
+        with temporary_tables(spark):
+            result = stage(spark, docs, tables_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
