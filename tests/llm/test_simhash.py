@@ -5,6 +5,7 @@ import random
 import pytest
 import xxhash
 
+from costlens.llm.common import written
 from costlens.llm.simhash import close_fingerprints, drop_near_duplicates, near_duplicates, text_fingerprint
 
 
@@ -73,6 +74,18 @@ def test_links_connect_exactly_the_close_fingerprints(spark, distance):
     assert {p: root(p) for p in signed} == groups_of(signed, distance)
 
 
+def test_keys_of_many_fingerprints_are_not_sent_to_every_worker(spark):
+    rng = random.Random(5)
+    points = [rng.getrandbits(63) for _ in range(20_000)]
+    table = written(spark.createDataFrame([(p,) for p in [*points, points[0] ^ 7]], "fp long"), "points")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "8MB")
+    try:
+        links = close_fingerprints(table, 4).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert {frozenset(pair) for pair in links} == {frozenset([points[0], points[0] ^ 7])}
+
+
 def test_groups_of_odd_documents(spark):
     base = " ".join(f"word{i}" for i in range(300))
     rows = [(5, base, "x"), (3, base, "y"), (9, base.replace("word7 ", "other "), None), (2, None, "x"), (4, "", "x"), (1, "alone here", "x")]
