@@ -82,3 +82,17 @@ def test_job_digests(spark, scratch):
     found = {r.doc_id: r for r in jobs.passages_job(spark, scratch).collect()}
     assert [(found[i].n_bytes, found[i].n_removed, found[i].n_spans) for i in (1, 2, 3)] == [(69, 0, 0), (68, 62, 1), (0, 0, 0)]
     assert found[2].kept_sha256 == hashlib.sha256(b" Last.").hexdigest()
+
+
+def test_phrases_shorter_than_the_span_are_not_compared_byte_by_byte(spark, monkeypatch):
+    rng, compared, strings = random.Random(6), [], passages._repeated_strings
+    phrase = "a phrase that many texts hold"  # over half the span, but under three quarters
+    docs = [(n, phrase.join("".join(rng.choices("abcdefgh ", k=60)) for _ in range(3))) for n in range(60)]
+
+    def counted(runs, span):
+        compared.append(runs.count())
+        return strings(runs, span)
+
+    monkeypatch.setattr(passages, "_repeated_strings", counted)
+    check(spark, docs, 50)
+    assert compared == [0]
